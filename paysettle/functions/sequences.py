@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 DEFAULT_ID_BLOCK = 1 << 20
 
 
-def id_block(order_col: str, width: int = DEFAULT_ID_BLOCK) -> Column:
+def id_block(order_col: str, width: int | None = None) -> Column:
     """Block number of a unique, increasing id."""
+    width = DEFAULT_ID_BLOCK if width is None else width
     return F.floor(F.col(order_col) / F.lit(width)).cast("bigint")
 
 
