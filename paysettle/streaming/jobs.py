@@ -24,11 +24,14 @@ DEFAULT_AS_OF = statements.DEFAULT_AS_OF
 ARRIVAL = ("modification_time", "path", "line_no")
 
 
-def snapshot_stream(spark: SparkSession, folder: str, name: str = "landed_files",
+def snapshot_stream(spark: SparkSession, folder: str, pattern: str = "landed_files*.parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
-    """Landed-file rows from the Parquet snapshot files in ``folder`` as they appear."""
-    reader = (spark.readStream.schema(LANDED_SCHEMA).option("pathGlobFilter", f"{name}*")
-              .option("latestFirst", "false"))
+    """Landed-file rows from the Parquet snapshot files under ``folder`` as they appear.
+
+    ``pattern`` selects the snapshot files by name, in any sub-folder.
+    """
+    reader = (spark.readStream.schema(LANDED_SCHEMA).option("pathGlobFilter", pattern)
+              .option("recursiveFileLookup", "true").option("latestFirst", "false"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
@@ -126,7 +129,7 @@ def first_of_fingerprints(prints: DataFrame) -> DataFrame:
     return (prints.join(first, ["amount_sum", "line_count"])
             .select("path", "line_no", "amount_sum", "line_count",
                     F.col("_first.path").alias("first_path"), F.col("_first.line_no").alias("first_line_no"),
-                    ~((F.col("_first.path") == F.col("path")) & (F.col("_first.line_no") == F.col("line_no")))
+                    (~((F.col("_first.path") == F.col("path")) & (F.col("_first.line_no") == F.col("line_no"))))
                     .alias("resent")))
 
 
