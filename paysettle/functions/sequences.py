@@ -101,3 +101,36 @@ def number_rows(df: DataFrame, order_cols: Sequence[str], out_col: str,
         first = first + F.col("_base")
     return (numbered.withColumn(out_col, (first + F.col("_off") + F.col("_pos")).cast("bigint"))
             .drop("_mid", "_part", "_pos", "_off", "_base"))
+
+
+def number_in_blocks(df: DataFrame, blocks: Sequence[Column], order_cols: Sequence[str], out_col: str,
+                     start: int = 1, base: DataFrame | None = None) -> DataFrame:
+    """Number rows ``start``, ``start`` + 1, ... in the order of ``blocks`` then ``order_cols``.
+
+    ``blocks`` are coarse, non-decreasing functions of the order (for example the
+    product and the customer id divided by a block width); rows of one block are
+    numbered by a window over that block alone and shifted by the number of rows in
+    earlier blocks, taken from a table with one row per block.
+    """
+    with_block = df.withColumn("_blk", F.struct(*blocks))
+    counts = with_block.groupBy("_blk").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per block: the block table is (key range / block width) rows.
+    offsets = counts.select("_blk", F.coalesce(
+        F.sum("_n").over(Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)),
+        F.lit(0)).alias("_off"))
+    local = with_block.withColumn(
+        "_pos", F.row_number().over(Window.partitionBy("_blk").orderBy(*order_cols)) - 1)
+    numbered = local.join(offsets, "_blk")
+    first = F.lit(start).cast("bigint")
+    if base is not None:
+        one_row = base.select(F.coalesce(F.col(base.columns[0]).cast("bigint"), F.lit(0)).alias("_base"))
+        numbered = numbered.crossJoin(F.broadcast(one_row))
+        first = first + F.col("_base")
+    return (numbered.withColumn(out_col, (first + F.col("_off") + F.col("_pos")).cast("bigint"))
+            .drop("_blk", "_pos", "_off", "_base"))
+
+
+# Width of a customer-id block when numbering request lines, and of a line-number
+# block when numbering receipts of one file.
+CUSTOMER_BLOCK = 1 << 16
+LINE_BLOCK = 1 << 16

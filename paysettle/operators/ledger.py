@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paysettle.functions.money import MONEY, as_day, as_day_start, to_major
-from paysettle.functions.sequences import carry_forward, number_rows, running_total
+from paysettle.functions.sequences import LINE_BLOCK, carry_forward, number_in_blocks, running_total
 
 CARD_RECEIPT = {"catype": 1, "careasoncode": 17, "causername": "IT", "carem": "Automatic card payment"}
 ADVANCE_ACCOUNT = "9999994"
@@ -44,7 +44,8 @@ def build_cash_receipts(paid: DataFrame, requests: DataFrame, products: DataFram
             .join(heads, "file_id").join(prods, "pm_id")
             .select("file_id", "line_num", "customer_id", "cachknum", "caglcash", "cagldis",
                     to_major(F.col("amount_paid")).alias("cachkamt")))
-    numbered = number_rows(rows, ["file_id", "line_num"], "caxact", start=1, base=base_caxact)
+    blocks = [F.col("file_id"), F.floor(F.col("line_num") / LINE_BLOCK)]
+    numbered = number_in_blocks(rows, blocks, ["line_num"], "caxact", start=1, base=base_caxact)
     return numbered.select(
         "caxact", "file_id", "line_num", "customer_id", as_day_start(as_of).alias("caentdate"),
         "cachknum", "cachkamt", "caglcash", "cagldis",

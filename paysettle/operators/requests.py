@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysettle.functions.money import MONEY, as_day, to_minor
-from paysettle.functions.sequences import number_rows
+from paysettle.functions.sequences import CUSTOMER_BLOCK, number_in_blocks
 from paysettle.operators.versions import latest_payment_method
 
 CARD_PAYMENT_TYPE = -4
@@ -178,9 +178,11 @@ def number_request_lines(debits: DataFrame, headers: DataFrame) -> DataFrame:
     """Lines 1..n of each new file in (customer_id, cardnum) order, with zero outcomes.
 
     ``debits`` and ``headers`` carry ``pm_id``.  One global numbering over
-    (pm_id, customer_id, cardnum) is shifted so that each product's file starts at 1.
+    (pm_id, customer_id, cardnum), in blocks of customer ids, is shifted so that each
+    product's file starts at 1.
     """
-    numbered = number_rows(debits, ["pm_id", "customer_id", "cardnum"], "_n", start=0)
+    blocks = [F.col("pm_id"), F.floor(F.col("customer_id") / CUSTOMER_BLOCK)]
+    numbered = number_in_blocks(debits, blocks, ["customer_id", "cardnum"], "_n", start=0)
     firsts = numbered.groupBy("pm_id").agg(F.min("_n").alias("_first"))
     # One row per product with debits: a handful of rows.
     head = F.broadcast(headers.select("pm_id", "file_id", F.col("entdate").alias("_entdate"))

@@ -60,9 +60,9 @@ def request_debits(t: Tables, store: RunStore, out_root: str, pm_id: int | None
                    threshold=DEFAULT_THRESHOLD, as_of: str = DEFAULT_AS_OF) -> RequestRun:
     """Run the request job and write its outputs.
 
-    Writes the new lines, the headers with their control totals (tables
-    ``card_requests_new`` and ``card_request_lines_new``, plus the full next state of
-    both tables) and one text file per header under ``out_root`` + the product's
+    Writes the new lines and the headers with their control totals (tables
+    ``card_requests_new`` and ``card_request_lines_new``, the rows appended to the
+    stored tables) and one text file per header under ``out_root`` + the product's
     ``fbpath``.  Returns code -1 for an unknown product, 0 otherwise (also when nobody
     qualifies and no file is made), and -2 for a refused negative threshold.
     """
@@ -74,15 +74,19 @@ def request_debits(t: Tables, store: RunStore, out_root: str, pm_id: int | None
     lines = store.write("card_request_lines_new", lines)
     headers = rq.request_control_totals(headers, lines)
     headers = store.write("card_requests_new", headers)
-    store.write("card_request_lines", t.card_request_lines.unionByName(lines.drop("pm_id")))
-    store.write("card_requests", t.card_requests.unionByName(headers))
     text = rq.render_request_file(headers, lines).join(
         headers.select("fbname", "pm_id").join(t.card_products.select("pm_id", F.col("fbpath").alias("folder")),
                                                "pm_id"), "fbname")
-    files = write_text_files(text, out_root) if not headers.isEmpty() else []
+    files = write_text_files(text, out_root)
     return RequestRun(0, headers, lines, files)
 
 
+def after_request(t: Tables, run: RequestRun) -> Tables:
+    """The request tables with the new headers and lines appended."""
+    return t.with_tables(card_requests=t.card_requests.unionByName(run.headers),
+                         card_request_lines=t.card_request_lines.unionByName(run.lines.drop("pm_id")))
+
+
 def run_request_debits(spark: SparkSession, root: str, pm_id: int = 1, threshold=DEFAULT_THRESHOLD,
                        as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Today's debit request for one product over the tables in ``root``."""

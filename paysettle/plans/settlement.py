@@ -22,14 +22,18 @@ DEFAULT_AS_OF = "2027-01-04 09:00:00"
 SETTLED_COLUMNS = ["file_id", "line_num", "customer_id", "amount", "amount_paid", "err_id", "status", "outcome"]
 
 
-def reply_verdicts(t: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+def reply_verdicts(t: Tables, store: RunStore | None = None) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     """Admission, parsed replies, detail lines and one verdict per landed reply file.
 
     A reply whose admission fails keeps that verdict; an admitted one gets its
     validation verdict, or ``no_currency`` when the ledger currency is not exactly one.
+    With a store, the parsed replies (one row per admitted file) are written once and
+    every later step reads them instead of decoding the files again.
     """
     admitted = rs.admit_response_files(t.landed_files, t.card_requests, t.card_products)
     parsed = rs.parse_reply_files(admitted)
+    if store is not None:
+        parsed = store.write("parsed_replies", parsed)
     details = rs.read_response_files(parsed)
     checked = rs.validate_response_files(parsed, details, t.card_request_lines).select(
         "file_id", F.col("verdict").alias("_vverdict"), F.col("code").alias("_vcode"),
@@ -70,12 +74,13 @@ def settle_responses(t: Tables, store: RunStore, as_of: str = DEFAULT_AS_OF,
                      base_caxact: DataFrame | None = None) -> Settlement:
     """Settle every pending reply and write every output to ``store``.
 
-    Tables written: ``reply_verdicts`` (code per reply file), ``settled_lines``,
-    ``cash_receipts``, ``allocations``, ``invoice_changes``, ``advances``,
-    ``balance_changes``, ``cash_details``, ``closed_requests``, then the next state of
-    ``invoices``, ``billing_accounts``, ``card_request_lines`` and ``card_requests``.
+    Tables written: ``parsed_replies``, ``reply_verdicts`` (code per reply file),
+    ``settled_lines``, ``cash_receipts``, ``allocations``, ``invoice_changes``,
+    ``advances``, ``balance_changes``, ``cash_details`` and ``closed_requests``.  They
+    are the run's changes; ``next_state`` applies them to the stored tables, and
+    ``merge_ledger_changes`` writes the merged invoices.
     """
-    _, parsed, details, verdicts = reply_verdicts(t)
+    _, parsed, details, verdicts = reply_verdicts(t, store)
     verdicts = store.write("reply_verdicts", verdicts)
     ok = verdicts.filter(F.col("verdict") == "ok").select("file_id")
     winners = rs.winning_details(details)
@@ -92,19 +97,25 @@ def settle_responses(t: Tables, store: RunStore, as_of: str = DEFAULT_AS_OF,
         allocations, advances, receipts, t.invoices, currency, as_of))
     closed_in = verdicts.filter(F.col("verdict") == "ok")
     closed = store.write("closed_requests", rs.close_response_files(t.card_requests, closed_in))
-    store.write("invoices", merge.merge_invoices(t.invoices, invoice_changes, advances))
-    store.write("billing_accounts", merge.merge_accounts(t.billing_accounts, balances))
-    store.write("card_request_lines", merge.merge_request_lines(t.card_request_lines, settled))
-    store.write("card_requests", merge.merge_requests(t.card_requests, closed))
     return Settlement(verdicts, settled, receipts, allocations, invoice_changes, advances, balances,
                       cash_details, closed, store)
 
 
 def next_state(t: Tables, s: Settlement) -> Tables:
-    """The tables as they stand after a settlement run."""
-    return t.with_tables(invoices=s.store.read("invoices"), billing_accounts=s.store.read("billing_accounts"),
-                         card_request_lines=s.store.read("card_request_lines"),
-                         card_requests=s.store.read("card_requests"))
+    """The tables as they stand after a settlement run: keyed merges of its changes."""
+    return t.with_tables(invoices=merge.merge_invoices(t.invoices, s.invoice_changes, s.advances),
+                         billing_accounts=merge.merge_accounts(t.billing_accounts, s.balances),
+                         card_request_lines=merge.merge_request_lines(t.card_request_lines, s.settled),
+                         card_requests=merge.merge_requests(t.card_requests, s.closed))
+
+
+def merge_ledger_changes(t: Tables, s: Settlement) -> DataFrame:
+    """Write the invoices table after the run to the run's store and return it.
+
+    The merged table goes to a new folder, so the stored table it was read from is
+    never overwritten while a plan reads it; it becomes current once written.
+    """
+    return s.store.write("invoices", merge.merge_invoices(t.invoices, s.invoice_changes, s.advances))
 
 
 def _settle(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> tuple[Tables, Settlement]:
@@ -183,8 +194,7 @@ def run_close_response_files(spark: SparkSession, root: str, as_of: str = DEFAUL
 
 
 def run_merge_ledger_changes(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """The stored invoices after one settlement run, merged once more to show it is stable."""
+    """The invoices after one settlement run; merging the same run again changes nothing."""
     t, s = _settle(spark, root, as_of)
-    merged = s.store.read("invoices")
-    again = merge.merge_invoices(merged, s.invoice_changes, s.advances)
-    return s.store.write("invoices_merged_twice", again)
+    merged = merge_ledger_changes(t, s)
+    return merge.merge_invoices(merged, s.invoice_changes, s.advances)

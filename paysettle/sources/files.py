@@ -52,11 +52,13 @@ def write_text_files(lines: DataFrame, out_root: str, name_col: str = "fbname",
     name and sorted within the partition, so one task writes each file; only the final
     rename of each file runs on the driver.  Returns the (name, path) pairs written.
     """
+    # One row per file written: bounded by the number of request files in the run.
+    targets = lines.select(name_col, folder_col).distinct().collect()
+    if not targets:
+        return []
     staging = f"{out_root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     (lines.repartition(name_col).sortWithinPartitions(name_col, line_col)
      .select(name_col, text_col).write.partitionBy(name_col).text(staging))
-    # One row per file written: bounded by the number of request files in the run.
-    targets = lines.select(name_col, folder_col).distinct().collect()
     spark = lines.sparkSession
     written = []
     fs, staging_path = _hadoop_fs(spark, staging)

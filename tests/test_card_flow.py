@@ -107,10 +107,9 @@ def test_request_header_totals(request_run):
 
 
 def test_settlement_of_the_reply(spark, request_run):
-    t, store, _ = request_run
-    state = t.with_tables(card_requests=store.read("card_requests"),
-                          card_request_lines=store.read("card_request_lines"),
-                          landed_files=_landed(spark, "file:/landing/card/in/e/IE334501.UMC", REPLY))
+    t, store, run = request_run
+    state = pr.after_request(t, run).with_tables(
+        landed_files=_landed(spark, "file:/landing/card/in/e/IE334501.UMC", REPLY))
     s = settlement.settle_responses(state, RunStore.fresh(spark, "test-card-settle"), AS_OF)
     outcomes = {r.customer_id: (r.outcome, r.amount_paid, r.err_id) for r in s.settled.collect()}
     assert outcomes == {1: ("paid", 12550, "0"), 2: ("paid", 10000, "00"), 3: ("declined", 0, "51"),
@@ -140,9 +139,8 @@ def test_settlement_of_the_reply(spark, request_run):
 
 
 def test_second_request_of_the_day_gets_sequence_two(spark, request_run):
-    t, store, _ = request_run
-    again = t.with_tables(card_requests=store.read("card_requests"),
-                          card_request_lines=store.read("card_request_lines"))
+    t, store, run = request_run
+    again = pr.after_request(t, run)
     headers, _ = pr.new_request(again, 1, "50.00", AS_OF)
     row = headers.collect()[0]
     assert (row.file_id, row.seq_id, row.fbname) == (2, 2, "BE334502.UMC")
