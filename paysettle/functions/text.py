@@ -31,10 +31,8 @@ def split_lines(text: Column) -> Column:
 
     The empty piece after a final line end is not a line, so an empty text has none.
     """
-    pieces = F.split(text, "\n", -1)
-    n = F.size(pieces)
-    kept = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, n - 1)).otherwise(pieces)
-    return F.transform(kept, lambda line: F.regexp_replace(line, "\r$", ""))
+    body = F.regexp_replace(text, "\r?\n$", "")
+    return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(body, "\r?\n", -1))
 
 
 def char_at(text: Column, pos: int) -> Column:

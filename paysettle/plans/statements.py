@@ -56,17 +56,16 @@ def ingest_statements(landed: DataFrame, as_of: str = DEFAULT_AS_OF, store: RunS
                       order: tuple[str, ...] = ("path", "line_no")) -> Ingested:
     """Load every landed statement: payment files, payments, quarantine and load log.
 
-    With a store, the line records, the numbered headers and each output table are
-    written there (tables ``statement_records``, ``statement_headers``,
-    ``quarantine``, ``payment_files``, ``customer_payments``, ``load_log``).
+    With a store, the line records and each output table are written there (tables
+    ``statement_records``, ``quarantine``, ``payment_files``, ``customer_payments``,
+    ``load_log``, ``rejected_headers``).
     """
     files, records = statement_records(landed)
     if store is not None:
         records = store.write("statement_records", records)
     headers = ig.extract_file_headers(records, as_of)
+    # Numbering saves the headers with a reliable checkpoint, so they are not recomputed.
     headers = ig.assign_file_ids(headers, existing_files, order)
-    if store is not None:
-        headers = store.write("statement_headers", headers)
     details = records.filter(F.col("is_detail")).select("path", "line_no", "line_num", "custcode",
                                                         "phone_number", "amount", "error")
     linked = ig.link_payments_to_files(details, headers)
@@ -122,8 +121,9 @@ def post_statements(payment_files: DataFrame, payments: DataFrame, invoices: Dat
     """Post identified payments of checked files and record every outcome.
 
     Receipts of kind payment are allocated to the customer's open ``IN`` invoices of any
-    type, oldest first; advances allocate nothing.  Invoices and balances are updated,
-    payments marked processed, and files with no pending line move to ``02``.
+    type, oldest first; advances allocate nothing.  Invoice and balance changes are
+    written as change tables and the returned invoices and accounts are their keyed
+    merges; payments are marked processed and files with no pending line move to ``02``.
     """
     def keep(name, df):
         return store.write(prefix + name, df) if store is not None else df
@@ -158,8 +158,6 @@ def post_statements(payment_files: DataFrame, payments: DataFrame, invoices: Dat
     new_files = st.advance_file_status(payment_files, flags, new_payments).drop("description", "duplicate_of")
     if store is not None:
         outcomes = store.write(prefix + "posting_outcomes", outcomes)
-        new_invoices = store.write(prefix + "invoices", new_invoices)
-        new_accounts = store.write(prefix + "billing_accounts", new_accounts)
         new_files = store.write(prefix + "payment_files", new_files)
     return Posted(outcomes, new_payments, new_files, receipts, allocations, new_invoices, new_accounts)
 
@@ -345,10 +343,11 @@ def run_check_statements(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
 
 
 def run_advance_file_status(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Status moves over the whole flow: the load's check, then the move to processed."""
-    _, _, _, posted = statements_to_ledger(spark, root, as_of)
-    return posted.payment_files.select("file_id", "file_status", st.status_description(
-        F.col("file_status")).alias("description"))
+    """One status step for the freshly loaded files: loaded to checked or duplicate."""
+    _, _, loaded = _loaded(spark, root, as_of, "advance-status")
+    flags = st.flag_duplicate_files(st.file_fingerprints(loaded.payment_files, loaded.payments))
+    return st.advance_file_status(loaded.payment_files, flags, loaded.payments).select(
+        "file_id", "file_status", "description")
 
 
 def run_match_by_custcode(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
