@@ -138,3 +138,30 @@ JOIN billing_accounts a ON a.customer_id = l.customer_id
 JOIN {_LATEST_CONTACT} c ON c.customer_id = l.customer_id
 LEFT JOIN bank_errors e ON e.err_id = l.err_id
 """
+
+
+REQUEST_FILE_REPORT_SQL = f"""
+SELECT line_num, custcode, customer_name, cardnum, amount, amount_paid, err_id, err_desc, status
+FROM ({REQUEST_REPORT_ALL_FILES_SQL}) WHERE file_id = 1
+"""
+
+AUDIT_ALL_PRICE_GROUPS_SQL = f"""
+SELECT p.prgcode, 'G' AS mode, a.custcode,
+       substr(coalesce(c.cclname, '') || coalesce(c.ccfname, ''), 1, 60) AS customer_name, g.prgname, m.bankaccno
+FROM billing_accounts a
+JOIN card_products p ON p.prgcode = a.prgcode
+JOIN (SELECT DISTINCT customer_id, seq_id, payment_type, bankaccno FROM {_LATEST_METHOD}) m
+  ON m.customer_id = a.customer_id
+JOIN {_LATEST_CONTACT} c ON c.customer_id = a.customer_id
+JOIN price_groups g ON g.prgcode = a.prgcode
+WHERE substr(m.bankaccno, 1, 6) <> p.card_prefix
+UNION ALL
+SELECT p.prgcode, 'O', a.custcode,
+       substr(coalesce(c.cclname, '') || coalesce(c.ccfname, ''), 1, 60), g.prgname, m.bankaccno
+FROM card_products p
+JOIN (SELECT DISTINCT customer_id, seq_id, payment_type, bankaccno FROM {_LATEST_METHOD}) m
+  ON substr(m.bankaccno, 1, 6) = p.card_prefix
+JOIN billing_accounts a ON a.customer_id = m.customer_id AND a.prgcode <> p.prgcode
+JOIN {_LATEST_CONTACT} c ON c.customer_id = a.customer_id
+JOIN price_groups g ON g.prgcode = a.prgcode
+"""

@@ -240,3 +240,29 @@ def render_request_file(headers: DataFrame, lines: DataFrame) -> DataFrame:
                                   F.col("amount").cast("string"), F.lit(":"),
                                   F.date_format("entdate", "ddMMyyyy"), F.lit(";")).alias("text"))
     return head.unionByName(detail).unionByName(foot)
+
+
+REGISTER_REQUEST_FILE_SQL = """
+WITH head AS (
+  SELECT (SELECT coalesce(max(file_id), 0) + 1 FROM card_requests) AS file_id, p.pm_id,
+         DATE '2027-01-04' AS entdate,
+         (SELECT count(*) FROM card_requests r WHERE r.pm_id = p.pm_id AND r.entdate = DATE '2027-01-04') + 1
+           AS seq_id, p.card_type
+  FROM card_products p WHERE p.pm_id = 1),
+named AS (
+  SELECT *, 'B' || card_type || CAST(year(entdate) % 10 AS VARCHAR)
+            || lpad(CAST(dayofyear(entdate) AS VARCHAR), 3, '0') || lpad(CAST(seq_id AS VARCHAR), 2, '0')
+            || '.UMC' AS fbname
+  FROM head)
+SELECT file_id, pm_id, entdate, seq_id, fbname, 'I' || substr(fbname, 2) AS finame,
+       0 AS fbcount, 0 AS fbamount, 0 AS ficount, 0 AS fiamount, CAST(NULL AS VARCHAR) AS processed
+FROM named
+WHERE seq_id <= 99 AND fbname NOT IN (SELECT fbname FROM card_requests)
+"""
+
+NUMBER_REQUEST_LINES_SQL = f"""
+WITH debits AS ({SELECT_DEBITS_SQL}), head AS ({REGISTER_REQUEST_FILE_SQL})
+SELECT h.file_id, row_number() OVER (ORDER BY d.customer_id, d.cardnum) AS line_num, d.customer_id, d.cardnum,
+       d.amount_minor AS amount, h.entdate, 0 AS amount_paid, '0' AS err_id, CAST(NULL AS VARCHAR) AS status
+FROM debits d CROSS JOIN head h
+"""

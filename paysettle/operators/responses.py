@@ -41,6 +41,20 @@ def admit_response_files(landed: DataFrame, requests: DataFrame, products: DataF
                           "content", "modification_time")
 
 
+ADMIT_RESPONSE_FILES_SQL = """
+WITH files AS (
+  SELECT path, regexp_extract(path, '([^/]*)$', 1) AS finame FROM landed_files
+  WHERE regexp_extract(path, '^(.*)/[^/]*$', 1) IN (SELECT 'file:' || fipath FROM card_products))
+SELECT f.path, f.finame, r.file_id, p.pm_id,
+       CASE WHEN r.file_id IS NULL THEN 'unknown_request' WHEN r.processed = 'X' THEN 'processed'
+            WHEN p.pm_id IS NULL THEN 'unknown_product' ELSE 'admitted' END AS verdict,
+       CASE WHEN r.file_id IS NOT NULL AND r.processed = 'X' THEN -14 END AS code
+FROM files f
+LEFT JOIN card_requests r ON r.finame = f.finame
+LEFT JOIN card_products p ON p.card_type = substr(f.finame, 2, 1)
+"""
+
+
 def _before(text: Column, sep: str) -> Column:
     """Text before the first ``sep``; NULL when ``sep`` is absent."""
     pos = F.instr(text, sep)
