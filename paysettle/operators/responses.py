@@ -84,8 +84,10 @@ def parse_reply_files(admitted: DataFrame) -> DataFrame:
             .select("file_id", "finame", "path", lines.alias("_lines"))
             .withColumn("_n", F.size("_lines"))
             .withColumn("header", F.when(F.col("_n") >= 1, F.element_at("_lines", 1)))
-            .withColumn("declared", F.when(_is_integer(_between_first(F.col("header"), ":", ";")),
-                                           _between_first(F.col("header"), ":", ";").cast("bigint")))
+            .withColumn("_declared_text", _between_first(F.col("header"), ":", ";"))
+            .withColumn("declared", F.when(_is_integer(F.col("_declared_text")),
+                                           F.col("_declared_text").cast("bigint")))
+            .drop("_declared_text")
             .withColumn("declared_ok", F.col("header").isNotNull() & F.col("declared").isNotNull())
             .withColumn("details", F.when(F.col("declared_ok") & (F.col("declared") > 0),
                                           F.slice("_lines", 2, F.greatest(F.col("declared"), F.lit(1))))
@@ -101,24 +103,29 @@ def read_response_files(parsed: DataFrame) -> DataFrame:
 
     Fields are split at ':'; the amount is NULL when empty, the error is the text after
     the third ':' up to the first ';' (NULL without ';').  ``bad_number`` marks a line
-    number or a non-empty amount that is not an integer.
+    number or a non-empty amount that is not an integer.  Each step is its own
+    projection, so every field is cut once.
     """
     exploded = parsed.select("file_id", F.posexplode("details").alias("_pos", "_line"))
-    parts = F.split(F.col("_line"), ":", -1)
-    line_text = F.element_at(parts, 1)
-    amount_text = F.when(F.size(parts) >= 3, F.element_at(parts, 3))
-    after_third = F.when(F.size(parts) >= 4,
-                         F.array_join(F.slice(parts, 4, 1 << 20), ":"))
-    semi = F.instr(after_third, ";")
-    err = F.when(semi > 0, F.substring(after_third, F.lit(1), semi - 1))
-    amount_bad = amount_text.isNotNull() & (amount_text != "") & ~_is_integer(amount_text)
-    return exploded.select(
+    parts = exploded.select("file_id", "_pos", F.split(F.col("_line"), ":", -1).alias("_parts"))
+    n = F.size("_parts")
+    fields = parts.select(
+        "file_id", "_pos", F.element_at("_parts", 1).alias("_line_text"),
+        F.when(n >= 2, F.element_at("_parts", 2)).alias("cardnum"),
+        F.when(n >= 3, F.element_at("_parts", 3)).alias("_amount_text"),
+        F.when(n >= 4, F.array_join(F.slice("_parts", 4, 1 << 20), ":")).alias("_after"))
+    checked = fields.select(
+        "file_id", "_pos", "cardnum", "_line_text", "_amount_text", "_after",
+        _is_integer(F.col("_line_text")).alias("_line_ok"), _is_integer(F.col("_amount_text")).alias("_amount_ok"),
+        F.instr(F.col("_after"), ";").alias("_semi"))
+    amount_bad = F.col("_amount_text").isNotNull() & (F.col("_amount_text") != "") & ~F.col("_amount_ok")
+    return checked.select(
         "file_id", (F.col("_pos") + 1).cast("bigint").alias("detail_no"),
-        F.when(_is_integer(line_text), line_text.cast("bigint")).alias("line_num"),
-        F.when(F.size(parts) >= 2, F.element_at(parts, 2)).alias("cardnum"),
-        F.when(_is_integer(amount_text), amount_text.cast("bigint")).alias("amount"),
-        err.alias("err_id"),
-        (~_is_integer(line_text) | amount_bad).alias("bad_number"))
+        F.when(F.col("_line_ok"), F.col("_line_text").cast("bigint")).alias("line_num"),
+        "cardnum",
+        F.when(F.col("_amount_ok"), F.col("_amount_text").cast("bigint")).alias("amount"),
+        F.when(F.col("_semi") > 0, F.substring(F.col("_after"), F.lit(1), F.col("_semi") - 1)).alias("err_id"),
+        (~F.col("_line_ok") | amount_bad).alias("bad_number"))
 
 
 def winning_details(details: DataFrame) -> DataFrame:
@@ -148,11 +155,13 @@ def validate_response_files(parsed: DataFrame, details: DataFrame, request_lines
     mismatch = (win.join(wanted, ["file_id", "line_num"])
                 .filter(F.col("amount") != F.col("_req_amount"))
                 .select("file_id").distinct().withColumn("_mismatch", F.lit(True)))
-    f = parsed.join(per_file, "file_id", "left").join(mismatch, "file_id", "left")
+    f = (parsed.select("file_id", "finame", "header", "declared", "footer",
+                       F.split(F.col("footer"), ":", -1).alias("_foot_parts"))
+         .join(per_file, "file_id", "left").join(mismatch, "file_id", "left"))
     expected = F.lower(F.col("finame"))
     head_name = _before(F.col("header"), ":")
     foot_name = _before(F.col("footer"), ":")
-    foot_parts = F.split(F.col("footer"), ":", -1)
+    foot_parts = F.col("_foot_parts")
     tag = F.when(F.size(foot_parts) >= 4, F.element_at(foot_parts, 3))
     read = F.coalesce(F.col("_read"), F.lit(0))
     verdict = (F.when(F.col("header").isNull(), "missing_lines")
