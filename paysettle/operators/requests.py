@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paysettle.functions.money import MONEY, as_day, to_minor
-from paysettle.functions.sequences import CUSTOMER_BLOCK, number_in_blocks
+from paysettle.functions.sequences import CUSTOMER_BLOCK, LINE_BLOCK, number_in_blocks
 from paysettle.operators.versions import latest_payment_method
 
 CARD_PAYMENT_TYPE = -4
@@ -221,8 +221,8 @@ def render_request_file(headers: DataFrame, lines: DataFrame) -> DataFrame:
 
     Line 1 is ``name:count;``, then ``line:card:amount:DDMMYYYY;`` in line order, then
     ``name:total:control_group;``; names are lower case.  A header without lines has no
-    file.  Line numbers within one file come from a per-file rank; a file is written by
-    one task anyway.
+    file.  Output line numbers are a dense numbering in blocks of line numbers, so a
+    file of millions of lines is numbered by many tasks.
     """
     body = lines.dropDuplicates(["file_id", "line_num"]).join(
         headers.select("file_id", "fbname"), "file_id")
@@ -234,8 +234,11 @@ def render_request_file(headers: DataFrame, lines: DataFrame) -> DataFrame:
     foot = totals.select("fbname", (F.col("_count") + 2).cast("bigint").alias("line_no"),
                          F.concat(name, F.lit(":"), F.col("_total").cast("string"),
                                   F.lit(":control_group;")).alias("text"))
-    rank = F.row_number().over(Window.partitionBy("file_id").orderBy("line_num"))
-    detail = body.select("fbname", (rank + 1).cast("bigint").alias("line_no"),
+    blocks = [F.col("file_id"), F.floor(F.col("line_num") / LINE_BLOCK)]
+    numbered = number_in_blocks(body, blocks, ["line_num"], "_rank", start=1)
+    firsts = numbered.groupBy("file_id").agg(F.min("_rank").alias("_first"))
+    numbered = numbered.join(firsts, "file_id")
+    detail = numbered.select("fbname", (F.col("_rank") - F.col("_first") + 2).cast("bigint").alias("line_no"),
                          F.concat(F.col("line_num").cast("string"), F.lit(":"), F.col("cardnum"), F.lit(":"),
                                   F.col("amount").cast("string"), F.lit(":"),
                                   F.date_format("entdate", "ddMMyyyy"), F.lit(";")).alias("text"))

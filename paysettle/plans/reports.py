@@ -49,9 +49,13 @@ def run_request_file_report(spark: SparkSession, root: str, file_id: int = 1) ->
 
 
 def run_request_report_all_files(spark: SparkSession, root: str) -> DataFrame:
-    """The line report of every request file, ordered by line within each file."""
+    """The line report of every request file, ordered by file and line.
+
+    The sort is range-partitioned on (file_id, line_num), so one large file is spread
+    over several ordered partitions instead of one task.
+    """
     t = Tables(spark, root)
     return (rp.request_line_report(t.card_requests, t.card_request_lines, t.billing_accounts,
                                    t.contacts, t.bank_errors)
-            .repartition("file_id").sortWithinPartitions("file_id", "line_num")
+            .orderBy("file_id", "line_num")
             .select("file_id", *REPORT_COLUMNS))
