@@ -34,13 +34,14 @@ def debits(t: Tables, pm_id: int | None = 1, threshold=DEFAULT_THRESHOLD) -> Dat
 
 
 def new_request(t: Tables, pm_id: int | None = 1, threshold=DEFAULT_THRESHOLD,
-                as_of: str = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+                as_of: str = DEFAULT_AS_OF, selected: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Headers and lines of the new request files, before anything is stored.
 
     A product registers a file only when somebody qualifies, so it uses no file id
     otherwise; files of several products take consecutive ids in pm_id order.
+    ``selected`` is the debit selection when it is already computed.
     """
-    selected = debits(t, pm_id, threshold)
+    selected = debits(t, pm_id, threshold) if selected is None else selected
     products = rq._products(t.card_products, pm_id)
     serving = products.join(selected.select("pm_id").distinct(), "pm_id", "left_semi")
     headers = rq.register_request_files(t.card_requests, serving, as_of)
@@ -70,14 +71,16 @@ def request_debits(t: Tables, store: RunStore, out_root: str, pm_id: int | None
         return RequestRun(-2, t.card_requests.limit(0), t.card_request_lines.limit(0), [])
     if pm_id is not None and rq.product(t.card_products, pm_id).isEmpty():
         return RequestRun(-1, t.card_requests.limit(0), t.card_request_lines.limit(0), [])
-    headers, lines = new_request(t, pm_id, threshold, as_of)
+    # The selection feeds the headers, the numbering and the totals: compute it once.
+    selected = store.write("debits", debits(t, pm_id, threshold))
+    headers, lines = new_request(t, pm_id, threshold, as_of, selected)
     lines = store.write("card_request_lines_new", lines)
     headers = rq.request_control_totals(headers, lines)
     headers = store.write("card_requests_new", headers)
-    text = rq.render_request_file(headers, lines).join(
-        headers.select("fbname", "pm_id").join(t.card_products.select("pm_id", F.col("fbpath").alias("folder")),
-                                               "pm_id"), "fbname")
-    files = write_text_files(text, out_root)
+    folders = headers.select("fbname", "pm_id").join(
+        t.card_products.select("pm_id", F.col("fbpath").alias("folder")), "pm_id")
+    text = rq.render_request_file(headers, lines).join(folders, "fbname")
+    files = write_text_files(text, out_root, targets=folders)
     return RequestRun(0, headers, lines, files)
 
 

@@ -45,15 +45,18 @@ def _hadoop_fs(spark: SparkSession, path: str):
 
 def write_text_files(lines: DataFrame, out_root: str, name_col: str = "fbname",
                      line_col: str = "line_no", text_col: str = "text",
-                     folder_col: str = "folder") -> list[tuple[str, str]]:
+                     folder_col: str = "folder", targets: DataFrame | None = None) -> list[tuple[str, str]]:
     """Write one text file per name, lines in ``line_col`` order, under ``out_root``.
 
     Each file goes to ``out_root`` + its folder + '/' + its name.  Lines are shuffled by
     name and sorted within the partition, so one task writes each file; only the final
-    rename of each file runs on the driver.  Returns the (name, path) pairs written.
+    rename of each file runs on the driver.  ``targets`` is a small (name, folder) frame
+    of the files expected, when one is at hand; otherwise it is taken from the lines.
+    Returns the (name, path) pairs written.
     """
     # One row per file written: bounded by the number of request files in the run.
-    targets = lines.select(name_col, folder_col).distinct().collect()
+    source = targets if targets is not None else lines
+    targets = source.select(name_col, folder_col).distinct().collect()
     if not targets:
         return []
     staging = f"{out_root.rstrip('/')}/_staging-{uuid.uuid4().hex}"

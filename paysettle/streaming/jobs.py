@@ -56,7 +56,9 @@ def _ingest_handler(store_root: str, as_of: str):
         new = (batch.filter(F.col("path").startswith(ig.CASH_ROOT))
                .join(seen.select("path"), "path", "left_anti")
                .dropDuplicates(["path"]))
-        existing = read_committed(store, "payment_files", "file_id bigint")
+        # Rejected headers took ids too, so the next ids start above both tables.
+        existing = (read_committed(store, "payment_files", "file_id bigint").select("file_id")
+                    .unionByName(read_committed(store, "rejected_headers", "file_id bigint").select("file_id")))
         out = BatchStore(spark, store_root, batch_id)
         loaded = statements.ingest_statements(new, as_of, out, existing_files=existing, order=ARRIVAL)
         out.write("loaded_files", loaded.files.select("path", "modification_time", "skipped"))

@@ -107,3 +107,18 @@ def test_settlement_stream_refuses_a_reply_settled_in_an_earlier_batch(spark, sf
     receipts = read_committed(s, "cash_receipts").orderBy("caxact").collect()
     assert [(r.file_id, r.line_num, r.caxact) for r in receipts] == [(1, 1, 1), (2, 1, 2)]
     assert read_committed(s, "advances").filter(F.col("customer_id") == 4).count() >= 1
+
+
+def test_ids_of_rejected_headers_are_never_reused(spark):
+    landing = tempfile.mkdtemp(prefix="landing-")
+    state = tempfile.mkdtemp(prefix="ingest-ids-")
+    long_name = "file:/landing/cash/center/bank_1/a_name_longer_than_fifteen.txt"
+    later = "file:/landing/cash/center/bank_1/later.txt"
+    body = _statement(center_header(), center_detail("1", "1.1", "", "10.00"))
+    _snapshot(spark, landing, "landed_files_1", {long_name: (dt.datetime(2026, 1, 1), body)})
+    store, checkpoint = f"{state}/store", f"{state}/checkpoint"
+    jobs.ingest_statements_incremental(jobs.snapshot_stream(spark, landing, "*.parquet"), store, checkpoint, AS_OF)
+    _snapshot(spark, landing, "landed_files_2", {later: (dt.datetime(2026, 1, 2), body)})
+    jobs.ingest_statements_incremental(jobs.snapshot_stream(spark, landing, "*.parquet"), store, checkpoint, AS_OF)
+    rows = {r.path: r.file_id for r in jobs.loaded_payments(spark, store).collect()}
+    assert rows == {later: 2}, "the rejected header of the first batch took id 1"
