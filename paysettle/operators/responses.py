@@ -190,7 +190,8 @@ def reconcile_response(request_lines: DataFrame, winners: DataFrame, ok_files: D
     paid, error from the reply.  Positive reply amount: declined, nothing paid.  Reply
     lines matching no request line are ignored; each line is decided on its own key.
     """
-    lines = (request_lines.join(F.broadcast(ok_files.select("file_id")), "file_id", "left_semi")
+    # Adaptive execution broadcasts the valid files when they are few, else shuffles.
+    lines = (request_lines.join(ok_files.select("file_id"), "file_id", "left_semi")
              .dropDuplicates(["file_id", "line_num"]))
     reply = winners.select("file_id", "line_num", F.col("amount").alias("_reply_amount"),
                            F.col("err_id").alias("_reply_err"), F.lit(True).alias("_listed"))

@@ -50,5 +50,5 @@ def read_committed(store: RunStore, name: str, schema: str | None = None) -> Dat
     if "batch_id" not in rows.columns:
         return rows
     done = committed_batches(store).select(F.col("batch_id").alias("_committed"))
-    return rows.join(F.broadcast(done), rows["batch_id"].cast("int") == F.col("_committed"),
+    return rows.join(done, rows["batch_id"].cast("int") == F.col("_committed"),
                      "left_semi")

@@ -98,3 +98,23 @@ def test_number_rows_is_dense_and_ordered(spark):
     base = spark.createDataFrame([(41,)], "m bigint")
     out = sequences.number_rows(df, ["k"], "n", start=1, base=base).orderBy("k").collect()
     assert [r.n for r in out] == list(range(42, 542))
+
+
+def test_hot_customer_is_allocated_exactly(spark):
+    # One customer holds a third of all invoices and receipts.
+    invoices, receipts, model_inv, model_rc = [], [], {}, {}
+    for x in range(1, 301):
+        cid = 1 if x % 3 == 0 else 2 + x % 17
+        amount = 1 + (x * 7) % 23
+        invoices.append((x, cid, "IN", 5, cents(amount), cents(amount), "3610005"))
+        model_inv.setdefault(cid, []).append((x, amount))
+    for c in range(1, 151):
+        cid = 1 if c % 3 == 0 else 2 + c % 17
+        amount = 1 + (c * 11) % 31
+        receipts.append((c, cid, cents(amount)))
+        model_rc.setdefault(cid, []).append((c, amount))
+    expected = [(c, x, cid, cents(v), closes) for cid in model_rc
+                for c, x, v, closes in sequential(model_inv.get(cid, []), model_rc[cid], True)]
+    got = ledger.allocate_fifo(spark.createDataFrame(receipts, RECEIPT_SCHEMA),
+                               spark.createDataFrame(invoices, INVOICE_SCHEMA), (5, 8), True)
+    assert bag(got.select("caxact", "ohxact", "customer_id", "allocated", "closes_invoice").collect()) == bag(expected)
