@@ -135,22 +135,26 @@ def run_admit_response_files(spark: SparkSession, root: str) -> DataFrame:
         .select("path", "finame", "file_id", "pm_id", "verdict", "code")
 
 
-def run_read_response_files(spark: SparkSession, root: str) -> DataFrame:
+def _parsed(spark: SparkSession, root: str, name: str) -> tuple[Tables, DataFrame]:
+    """Admitted replies parsed once and written to a fresh run store."""
     t = Tables(spark, root)
     parsed = rs.parse_reply_files(rs.admit_response_files(t.landed_files, t.card_requests, t.card_products))
-    return rs.read_response_files(parsed)
+    return t, RunStore.fresh(spark, name).write("parsed_replies", parsed)
+
+
+def run_read_response_files(spark: SparkSession, root: str) -> DataFrame:
+    return rs.read_response_files(_parsed(spark, root, "read-replies")[1])
 
 
 def run_validate_response_files(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    parsed = rs.parse_reply_files(rs.admit_response_files(t.landed_files, t.card_requests, t.card_products))
+    t, parsed = _parsed(spark, root, "validate-replies")
     return rs.validate_response_files(parsed, rs.read_response_files(parsed), t.card_request_lines) \
         .select("file_id", "verdict", "code", "total_mismatch")
 
 
 def run_reply_file_verdicts(spark: SparkSession, root: str) -> DataFrame:
-    return reply_verdicts(Tables(spark, root))[3].select("path", "finame", "file_id", "verdict", "code",
-                                                         "total_mismatch")
+    verdicts = reply_verdicts(Tables(spark, root), RunStore.fresh(spark, "reply-verdicts"))[3]
+    return verdicts.select("path", "finame", "file_id", "verdict", "code", "total_mismatch")
 
 
 def run_gl_currency(spark: SparkSession, root: str) -> DataFrame:
@@ -159,7 +163,7 @@ def run_gl_currency(spark: SparkSession, root: str) -> DataFrame:
 
 def run_reconcile_response(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    _, _, details, verdicts = reply_verdicts(t)
+    _, _, details, verdicts = reply_verdicts(t, RunStore.fresh(spark, "reconcile"))
     ok = verdicts.filter(F.col("verdict") == "ok").select("file_id")
     return rs.reconcile_response(t.card_request_lines, rs.winning_details(details), ok) \
         .select("file_id", "line_num", "customer_id", "amount", "outcome", "amount_paid", "err_id", "status")
