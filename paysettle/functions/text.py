@@ -51,11 +51,6 @@ def fixed_text(raw: Column) -> Column:
     return F.when(trimmed != "", trimmed)
 
 
-def blank_to_null(raw: Column) -> Column:
-    trimmed = F.trim(raw)
-    return F.when(trimmed != "", trimmed)
-
-
 # A statement amount: optional minus, one to five digits, optional decimals.
 AMOUNT_PATTERN = r"^-?[0-9]{1,5}(\.[0-9]{1,2})?$"
 # A whole number in base 10 that fits a long.

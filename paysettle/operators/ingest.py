@@ -170,13 +170,17 @@ def extract_payments_east(lines: DataFrame) -> DataFrame:
     return rows.select("path", "line_no", *[c.alias(n) for n, c in _cut(EAST, east=True).items()])
 
 
-def extract_payments(lines: DataFrame) -> DataFrame:
-    """Detail fields of both layouts in one pass over the lines."""
-    details = lines.filter(F.col("is_detail"))
+def statement_records(lines: DataFrame) -> DataFrame:
+    """One narrow row per classified line: flags and, for details, the cut fields.
+
+    The raw text is dropped here, so later stages move only flags and fields.
+    """
     center = F.col("layout") == "center"
     c = _cut(CENTER, east=False)
     e = _cut(EAST, east=True)
-    return details.select("path", "line_no", *[F.when(center, c[n]).otherwise(e[n]).alias(n) for n in c])
+    cut = [F.when(F.col("is_detail"), F.when(center, c[n]).otherwise(e[n])).alias(n) for n in c]
+    return lines.select("path", "line_no", "source", "gl_code", "modification_time", "is_header", "is_detail",
+                        *cut)
 
 
 def assign_file_ids(headers: DataFrame, existing: DataFrame | None = None,
@@ -260,5 +264,5 @@ def load_summary(files: DataFrame, lines: DataFrame, headers: DataFrame, quarant
 
 
 __all__ = ["discover_statement_files", "read_statement_lines", "classify_statement_records",
-           "extract_file_headers", "extract_payments_center", "extract_payments_east", "extract_payments",
+           "extract_file_headers", "extract_payments_center", "extract_payments_east", "statement_records",
            "assign_file_ids", "link_payments_to_files", "quarantine_bad_payments", "load_summary"]

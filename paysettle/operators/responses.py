@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from paysettle.functions.text import decode_ascii, path_folder, path_name, split_lines
 
+# Return codes of reply verdicts; other verdicts have no code.
 REPLY_CODES = {"ok": 0, "wrong_name": -11, "processed": -14}
+
+
+def _code(verdict: Column) -> Column:
+    expr = F.lit(None)
+    for name, code in REPLY_CODES.items():
+        expr = F.when(verdict == name, F.lit(code)).otherwise(expr)
+    return expr.cast("int")
 # The footer tag the reader expects between the second and third ':' when there is one.
 FOOTER_TAG = "control group"
 
@@ -37,7 +45,7 @@ def admit_response_files(landed: DataFrame, requests: DataFrame, products: DataF
                .when(F.col("pm_id").isNull(), "unknown_product")
                .otherwise("admitted"))
     return matched.select("path", "finame", "file_id", "pm_id", verdict.alias("verdict"),
-                          F.when(verdict == "processed", F.lit(-14)).cast("int").alias("code"),
+                          _code(verdict).alias("code"),
                           "content", "modification_time")
 
 
@@ -178,7 +186,7 @@ def validate_response_files(parsed: DataFrame, details: DataFrame, request_lines
     footer_total = F.when(_is_integer(footer_total_text), footer_total_text.cast("bigint"))
     total_mismatch = F.coalesce(footer_total != F.coalesce(F.col("_sum"), F.lit(0)), F.lit(True))
     return f.select("file_id", verdict.alias("verdict"),
-                    F.when(verdict == "ok", 0).when(verdict == "wrong_name", -11).cast("int").alias("code"),
+                    _code(verdict).alias("code"),
                     F.when(F.col("footer").isNull(), F.lit(False)).otherwise(total_mismatch).alias("total_mismatch"),
                     "declared", footer_total.alias("footer_total"))
 

@@ -31,13 +31,6 @@ def file_fingerprints(files: DataFrame, payments: DataFrame) -> DataFrame:
             .agg(F.sum("amount").cast(MONEY).alias("amount_sum"), F.count(F.lit(1)).alias("line_count")))
 
 
-FILE_FINGERPRINTS_SQL_TEMPLATE = """
-SELECT f.file_id, CAST(sum(p.amount) AS DECIMAL(18,2)) AS amount_sum, count(*) AS line_count
-FROM payment_files f JOIN customer_payments p ON p.file_id = f.file_id
-WHERE f.file_status = '00' GROUP BY f.file_id
-"""
-
-
 def flag_duplicate_files(fingerprints: DataFrame) -> DataFrame:
     """A file is a duplicate when a lower file id has the same sum and count."""
     first = fingerprints.groupBy("amount_sum", "line_count").agg(F.min("file_id").alias("_first"))

@@ -41,14 +41,7 @@ def statement_records(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
     flags and fields.
     """
     files = ig.discover_statement_files(landed)
-    lines = ig.classify_statement_records(ig.read_statement_lines(files))
-    fields = ig._cut(ig.CENTER, east=False)
-    east = ig._cut(ig.EAST, east=True)
-    center = F.col("layout") == "center"
-    cut = [F.when(F.col("is_detail"), F.when(center, fields[n]).otherwise(east[n])).alias(n) for n in fields]
-    records = lines.select("path", "line_no", "source", "gl_code", "modification_time", "is_header",
-                           "is_detail", *cut)
-    return files, records
+    return files, ig.statement_records(ig.classify_statement_records(ig.read_statement_lines(files)))
 
 
 def ingest_statements(landed: DataFrame, as_of: str = DEFAULT_AS_OF, store: RunStore | None = None,
