@@ -74,3 +74,24 @@ def test_unidentified_causes(spark, sf001):
                     "code_unknown" if r.phone_number is None else
                     "phone_unknown" if r.custcode is None else "both_unknown")
         assert r.cause == expected
+
+
+def test_checking_twice_changes_nothing(spark, sf001):
+    t = Tables(spark, sf001)
+    loaded = statements.ingest_statements(t.landed_files, AS_OF)
+    first = statements.check_statements(loaded.payment_files, loaded.payments)
+    again = statements.check_statements(first.payment_files, loaded.payments)
+    before = {r.file_id: r.file_status for r in first.payment_files.collect()}
+    after = {r.file_id: r.file_status for r in again.payment_files.collect()}
+    assert before == after and "10" in before.values()
+
+
+def test_merging_a_run_twice_gives_the_same_invoices(spark, sf001):
+    from paysettle.operators import merge
+    from paysettle.plans import settlement
+    t, s = settlement._settle(spark, sf001, AS_OF)
+    once = settlement.merge_ledger_changes(t, s)
+    twice = merge.merge_invoices(once, s.invoice_changes, s.advances)
+    assert once.count() == twice.count() == once.select("ohxact").distinct().count()
+    assert once.exceptAll(twice).count() == 0
+    assert once.count() == t.invoices.count() + s.advances.count()
