@@ -84,19 +84,25 @@ def settle_responses(t: Tables, store: RunStore, as_of: str = DEFAULT_AS_OF,
     verdicts = store.write("reply_verdicts", verdicts)
     ok = verdicts.filter(F.col("verdict") == "ok").select("file_id")
     winners = rs.winning_details(details)
-    settled = store.write("settled_lines", rs.reconcile_response(t.card_request_lines, winners, ok))
+    closed_in = verdicts.filter(F.col("verdict") == "ok")
+    out = store.write_many({
+        "settled_lines": rs.reconcile_response(t.card_request_lines, winners, ok),
+        "closed_requests": rs.close_response_files(t.card_requests, closed_in)})
+    settled, closed = out["settled_lines"], out["closed_requests"]
     receipts = store.write("cash_receipts", ledger.build_cash_receipts(
         settled, t.card_requests, t.card_products, as_of, base_caxact))
-    allocations = store.write("allocations", ledger.allocate_fifo(receipts, t.invoices, (5, 8), keep_zero=True))
-    invoice_changes = store.write("invoice_changes", ledger.apply_invoice_changes(t.invoices, allocations))
+    out = store.write_many({
+        "allocations": ledger.allocate_fifo(receipts, t.invoices, (5, 8), keep_zero=True),
+        "balance_changes": ledger.apply_balance_changes(t.billing_accounts, receipts)})
+    allocations, balances = out["allocations"], out["balance_changes"]
     base_ohxact = t.invoices.agg(F.max("ohxact"))
-    advances = store.write("advances", ledger.book_advances(receipts, allocations, as_of, base_ohxact))
-    balances = store.write("balance_changes", ledger.apply_balance_changes(t.billing_accounts, receipts))
+    out = store.write_many({
+        "invoice_changes": ledger.apply_invoice_changes(t.invoices, allocations),
+        "advances": ledger.book_advances(receipts, allocations, as_of, base_ohxact)})
+    invoice_changes, advances = out["invoice_changes"], out["advances"]
     currency = gl_currency(t.currency_versions)
     cash_details = store.write("cash_details", ledger.build_cash_details(
         allocations, advances, receipts, t.invoices, currency, as_of))
-    closed_in = verdicts.filter(F.col("verdict") == "ok")
-    closed = store.write("closed_requests", rs.close_response_files(t.card_requests, closed_in))
     return Settlement(verdicts, settled, receipts, allocations, invoice_changes, advances, balances,
                       cash_details, closed, store)
 

@@ -73,10 +73,10 @@ def ingest_statements(landed: DataFrame, as_of: str = DEFAULT_AS_OF, store: RunS
         F.lit(None).cast("string").alias("err_message"), "path", "line_no")
     summary = ig.load_summary(files, records, headers, quarantine)
     if store is not None:
-        payment_files = store.write("payment_files", payment_files)
-        payments = store.write("customer_payments", payments)
-        summary = store.write("load_log", summary)
-        store.write("rejected_headers", ig.header_rejections(headers).filter(F.col("reason").isNotNull()))
+        out = store.write_many({
+            "payment_files": payment_files, "customer_payments": payments, "load_log": summary,
+            "rejected_headers": ig.header_rejections(headers).filter(F.col("reason").isNotNull())})
+        payment_files, payments, summary = out["payment_files"], out["customer_payments"], out["load_log"]
     return Ingested(files, records, headers, quarantine, payment_files, payments, summary)
 
 
@@ -127,11 +127,16 @@ def post_statements(payment_files: DataFrame, payments: DataFrame, invoices: Dat
     open_totals = posting.customers_with_open_invoices(invoices)
     classified = posting.classify_payments(accepted, open_totals)
     receipts = keep("cash_receipts", posting.post_cash_payments(classified, as_of, base_caxact))
-    allocations = keep("allocations", ledger.allocate_fifo(
-        receipts.filter(F.col("kind") == "payment"), invoices, types=None, keep_zero=False))
+    allocations = ledger.allocate_fifo(receipts.filter(F.col("kind") == "payment"), invoices, types=None,
+                                       keep_zero=False)
+    balances = ledger.apply_balance_changes(accounts, receipts)
+    recorded = posting.record_payment_outcomes(postable, split, receipts)
+    if store is not None:
+        out = store.write_many({prefix + "allocations": allocations, prefix + "balance_changes": balances,
+                                prefix + "payment_outcomes": recorded})
+        allocations, balances, recorded = (out[prefix + "allocations"], out[prefix + "balance_changes"],
+                                           out[prefix + "payment_outcomes"])
     changes = keep("invoice_changes", ledger.apply_invoice_changes(invoices, allocations))
-    balances = keep("balance_changes", ledger.apply_balance_changes(accounts, receipts))
-    recorded = keep("payment_outcomes", posting.record_payment_outcomes(postable, split, receipts))
     kinds = receipts.select("file_id", "line_num", "kind")
     outcome = (F.when(~F.col("accepted"), F.lit("rejected"))
                .when(F.col("kind").isNotNull(), F.col("kind"))

@@ -8,6 +8,8 @@ last, so a reader that sees them sees the rest of the run.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from paysettle.session import new_run_dir
@@ -33,6 +35,18 @@ class RunStore:
         df.write.mode(mode).parquet(self.path(name))
         return self.read(name)
 
+    def write_many(self, frames: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write independent tables at once; each is its own Spark job.
+
+        Jobs submitted from several threads run side by side in one session, which
+        keeps the cluster busy when each table alone is small.
+        """
+        if len(frames) <= 1:
+            return {name: self.write(name, df) for name, df in frames.items()}
+        with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+            futures = {name: pool.submit(self.write, name, df) for name, df in frames.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
