@@ -34,26 +34,27 @@ class Ingested:
     summary: DataFrame        # per-file load log
 
 
-def statement_records(landed: DataFrame) -> tuple[DataFrame, DataFrame]:
+def statement_records(landed: DataFrame, cash_root: str = ig.CASH_ROOT) -> tuple[DataFrame, DataFrame]:
     """Discovered files and one narrow row per statement line.
 
     The raw text is dropped right after the fields are cut, so later stages move only
     flags and fields.
     """
-    files = ig.discover_statement_files(landed)
+    files = ig.discover_statement_files(landed, root=cash_root)
     return files, ig.statement_records(ig.classify_statement_records(ig.read_statement_lines(files)))
 
 
 def ingest_statements(landed: DataFrame, as_of: str = DEFAULT_AS_OF, store: RunStore | None = None,
                       existing_files: DataFrame | None = None,
-                      order: tuple[str, ...] = ("path", "line_no")) -> Ingested:
+                      order: tuple[str, ...] = ("path", "line_no"), cash_root: str = ig.CASH_ROOT) -> Ingested:
     """Load every landed statement: payment files, payments, quarantine and load log.
 
+    Statements are the files under ``cash_root``, in ``<territory>/<source>/`` folders.
     With a store, the line records and each output table are written there (tables
     ``statement_records``, ``quarantine``, ``payment_files``, ``customer_payments``,
     ``load_log``, ``rejected_headers``).
     """
-    files, records = statement_records(landed)
+    files, records = statement_records(landed, cash_root)
     if store is not None:
         records = store.write("statement_records", records)
     headers = ig.extract_file_headers(records, as_of)

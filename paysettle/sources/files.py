@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LANDED_SCHEMA = "path string, modification_time timestamp_ntz, length bigint, content binary"
+# The fixed schema of Spark's binary file source.
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,8 +30,8 @@ def stream_landing(spark: SparkSession, folder: str, max_files_per_trigger: int
     The file source's checkpoint records every path it has handed out, so a path is
     never delivered twice, even after a restart or a change of its content.
     """
-    reader = (spark.readStream.format("binaryFile").option("recursiveFileLookup", "true")
-              .option("latestFirst", "false"))
+    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
+              .option("recursiveFileLookup", "true").option("latestFirst", "false"))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.load(folder).select(

@@ -46,34 +46,35 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 # ---- statements ----------------------------------------------------------------------
 
-def _ingest_handler(store_root: str, as_of: str):
+def _ingest_handler(store_root: str, as_of: str, cash_root: str = ig.CASH_ROOT):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         store = RunStore(spark, store_root)
         if is_committed(store, batch_id):
             return
         seen = read_committed(store, "loaded_files", "path string")
-        new = (batch.filter(F.col("path").startswith(ig.CASH_ROOT))
+        new = (batch.filter(F.col("path").startswith(cash_root))
                .join(seen.select("path"), "path", "left_anti")
                .dropDuplicates(["path"]))
         # Rejected headers took ids too, so the next ids start above both tables.
         existing = (read_committed(store, "payment_files", "file_id bigint").select("file_id")
                     .unionByName(read_committed(store, "rejected_headers", "file_id bigint").select("file_id")))
         out = BatchStore(spark, store_root, batch_id)
-        loaded = statements.ingest_statements(new, as_of, out, existing_files=existing, order=ARRIVAL)
+        loaded = statements.ingest_statements(new, as_of, out, existing_files=existing, order=ARRIVAL,
+                                              cash_root=cash_root)
         out.write("loaded_files", loaded.files.select("path", "modification_time", "skipped"))
         out.commit()
     return handle
 
 
 def ingest_statements_incremental(stream: DataFrame, store_root: str, checkpoint: str,
-                                  as_of: str = DEFAULT_AS_OF) -> None:
-    """Load statement files as they arrive; ids follow arrival order.
+                                  as_of: str = DEFAULT_AS_OF, cash_root: str = ig.CASH_ROOT) -> None:
+    """Load statement files under ``cash_root`` as they arrive; ids follow arrival order.
 
     Tables in the store: ``payment_files``, ``customer_payments``, ``quarantine``,
     ``load_log``, ``loaded_files``, one ``batch_id`` folder per micro-batch.
     """
-    _run(stream, _ingest_handler(store_root, as_of), checkpoint)
+    _run(stream, _ingest_handler(store_root, as_of, cash_root), checkpoint)
 
 
 def loaded_payments(spark: SparkSession, store_root: str) -> DataFrame:
@@ -87,14 +88,17 @@ def run_ingest_statements_incremental(spark: SparkSession, root: str, as_of: str
     """Stream the landed files of ``root``, stop, and start again: nothing loads twice."""
     run = RunStore.fresh(spark, "ingest-stream")
     for _ in range(2):
-        ingest_statements_incremental(snapshot_stream(spark, _folder(root)), run.path("store"),
+        ingest_statements_incremental(_landed_stream(spark, root), run.path("store"),
                                       run.path("checkpoint"), as_of)
     return loaded_payments(spark, run.path("store"))
 
 
-def _folder(root: str) -> str:
+def _landed_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The landed-file table of ``root`` read as a stream of its Parquet files."""
     path = table_path(root, "landed_files")
-    return path.rsplit("/", 1)[0]
+    if path.endswith(".parquet"):
+        return snapshot_stream(spark, path.rsplit("/", 1)[0], path.rsplit("/", 1)[1])
+    return snapshot_stream(spark, path, "*.parquet")
 
 
 # ---- resent files --------------------------------------------------------------------
@@ -139,7 +143,7 @@ def run_detect_resent_files_across_runs(spark: SparkSession, root: str, as_of: s
     """Fingerprints of all files seen so far are the state; the result is over all of them."""
     run = RunStore.fresh(spark, "resent-stream")
     for _ in range(2):
-        _run(snapshot_stream(spark, _folder(root)), _fingerprint_handler(run.path("store"), as_of),
+        _run(_landed_stream(spark, root), _fingerprint_handler(run.path("store"), as_of),
              run.path("checkpoint"))
     prints = read_committed(RunStore(spark, run.path("store")), "fingerprints")
     return first_of_fingerprints(prints.drop("batch_id"))
@@ -210,7 +214,7 @@ def run_settle_responses_incremental(spark: SparkSession, root: str, as_of: str
     """Stream the landed replies of ``root``, stop, and start again: nothing settles twice."""
     run = RunStore.fresh(spark, "settle-stream")
     for _ in range(2):
-        settle_responses_incremental(snapshot_stream(spark, _folder(root)), root, run.path("store"),
+        settle_responses_incremental(_landed_stream(spark, root), root, run.path("store"),
                                      run.path("checkpoint"), as_of)
     settled = read_committed(RunStore(spark, run.path("store")), "settled_lines")
     return settled.select(*settlement.SETTLED_COLUMNS)

@@ -122,3 +122,24 @@ def test_ids_of_rejected_headers_are_never_reused(spark):
     jobs.ingest_statements_incremental(jobs.snapshot_stream(spark, landing, "*.parquet"), store, checkpoint, AS_OF)
     rows = {r.path: r.file_id for r in jobs.loaded_payments(spark, store).collect()}
     assert rows == {later: 2}, "the rejected header of the first batch took id 1"
+
+
+def test_statement_files_stream_from_a_landing_folder(spark):
+    from pathlib import Path
+
+    from paysettle.sources.files import stream_landing
+    landing = Path(tempfile.mkdtemp(prefix="landing-files-"))
+    state = tempfile.mkdtemp(prefix="landing-state-")
+    folder = landing / "cash" / "center" / "bank_1"
+    folder.mkdir(parents=True)
+    (folder / "one.txt").write_bytes(_statement(center_header(), center_detail("1", "1.1", "", "10.00"))
+                                     .encode("cp866"))
+    (folder / "one.txt.proc").write_bytes(b"handled copy")
+    cash_root = f"file:{landing}/cash/"
+    store, checkpoint = f"{state}/store", f"{state}/checkpoint"
+    jobs.ingest_statements_incremental(stream_landing(spark, str(landing)), store, checkpoint, AS_OF, cash_root)
+    (folder / "two.txt").write_bytes(_statement(center_header(), center_detail("1", "1.2", "", "5.00"))
+                                     .encode("cp866"))
+    jobs.ingest_statements_incremental(stream_landing(spark, str(landing)), store, checkpoint, AS_OF, cash_root)
+    rows = {(r.path.rsplit("/", 1)[1], r.file_id, r.amount) for r in jobs.loaded_payments(spark, store).collect()}
+    assert rows == {("one.txt", 1, Decimal("10.00")), ("two.txt", 2, Decimal("5.00"))}
