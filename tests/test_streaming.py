@@ -143,3 +143,17 @@ def test_statement_files_stream_from_a_landing_folder(spark):
     jobs.ingest_statements_incremental(stream_landing(spark, str(landing)), store, checkpoint, AS_OF, cash_root)
     rows = {(r.path.rsplit("/", 1)[1], r.file_id, r.amount) for r in jobs.loaded_payments(spark, store).collect()}
     assert rows == {("one.txt", 1, Decimal("10.00")), ("two.txt", 2, Decimal("5.00"))}
+
+
+def test_incremental_jobs_equal_the_batch_jobs(spark, sf001):
+    from paysettle.plans import settlement, statements
+    incremental = jobs.run_ingest_statements_incremental(spark, sf001, AS_OF)
+    batch = statements.ingest_statements(
+        statements.Tables(spark, sf001).landed_files, AS_OF).payments
+    cols = ["path", "line_no", "line_num", "amount", "phone_number", "custcode"]
+    assert incremental.select(*cols).exceptAll(batch.select(*cols)).count() == 0
+    assert batch.select(*cols).exceptAll(incremental.select(*cols)).count() == 0
+    settled_stream = jobs.run_settle_responses_incremental(spark, sf001, AS_OF)
+    settled_batch = settlement.run_settle_responses(spark, sf001, AS_OF)
+    assert settled_stream.exceptAll(settled_batch).count() == 0
+    assert settled_batch.exceptAll(settled_stream).count() == 0
