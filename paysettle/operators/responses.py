@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from paysettle.functions.money import as_day
 from paysettle.functions.text import decode_ascii, path_folder, path_name, split_lines
 
 # Return codes of reply verdicts; other verdicts have no code.
@@ -221,3 +222,31 @@ def close_response_files(requests: DataFrame, verdicts: DataFrame) -> DataFrame:
             .select("file_id", "finame", F.col("declared").cast("bigint").alias("ficount"),
                     F.coalesce(F.col("footer_total"), F.lit(0)).cast("bigint").alias("fiamount"),
                     F.lit("X").alias("processed")))
+
+
+def pending_replies(requests: DataFrame, landed: DataFrame, products: DataFrame, as_of: str) -> DataFrame:
+    """Request files not settled whose reply has not landed in a reply folder yet.
+
+    A reply counts when a file with the exact reply name lies directly inside any
+    product's reply folder, whatever its content; ``days_waiting`` counts from the
+    request day to the run day.
+    """
+    folders = F.broadcast(products.select(F.concat(F.lit("file:"), F.col("fipath")).alias("_folder")).distinct())
+    names = (landed.select(path_folder(F.col("path")).alias("_folder"), path_name(F.col("path")).alias("finame"))
+             .join(folders, "_folder", "left_semi").select("finame").distinct())
+    open_requests = requests.filter(F.col("processed").isNull())
+    return (open_requests.join(names, "finame", "left_anti")
+            .select("file_id", "pm_id", "fbname", "finame", "entdate",
+                    F.datediff(as_day(as_of), F.col("entdate")).cast("bigint").alias("days_waiting"),
+                    "fbcount", "fbamount"))
+
+
+PENDING_REPLIES_SQL = """
+SELECT r.file_id, r.pm_id, r.fbname, r.finame, r.entdate,
+       CAST(DATE '2027-01-04' - r.entdate AS BIGINT) AS days_waiting, r.fbcount, r.fbamount
+FROM card_requests r
+WHERE r.processed IS NULL
+  AND r.finame NOT IN (
+    SELECT regexp_extract(path, '([^/]*)$', 1) FROM landed_files
+    WHERE regexp_extract(path, '^(.*)/[^/]*$', 1) IN (SELECT 'file:' || fipath FROM card_products))
+"""

@@ -163,6 +163,12 @@ def run_reply_file_verdicts(spark: SparkSession, root: str) -> DataFrame:
     return verdicts.select("path", "finame", "file_id", "verdict", "code", "total_mismatch")
 
 
+def run_pending_replies(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Request files still waiting for the bank's reply on the run day."""
+    t = Tables(spark, root)
+    return rs.pending_replies(t.card_requests, t.landed_files, t.card_products, as_of)
+
+
 def run_gl_currency(spark: SparkSession, root: str) -> DataFrame:
     return gl_currency(Tables(spark, root).currency_versions)
 

@@ -169,3 +169,14 @@ def test_sequence_over_99_is_refused(spark):
         REQUEST_SCHEMA)
     headers, _ = pr.new_request(t.with_tables(card_requests=full), 1, "50.00", AS_OF)
     assert headers.count() == 0
+
+
+def test_two_ledger_currencies_settle_nothing(spark, request_run):
+    t, _, run = request_run
+    currencies = spark.createDataFrame([(1, 1, "X", "UAH"), (2, 1, "X", "USD")],
+                                       "fc_id bigint, version bigint, gl_curr string, currency_code string")
+    state = pr.after_request(t, run).with_tables(
+        landed_files=_landed(spark, "file:/landing/card/in/e/IE334501.UMC", REPLY), currency_versions=currencies)
+    s = settlement.settle_responses(state, RunStore.fresh(spark, "test-no-currency"), AS_OF)
+    assert [(v.verdict, v.code) for v in s.verdicts.collect()] == [("no_currency", None)]
+    assert s.settled.count() == 0 and s.receipts.count() == 0 and s.closed.count() == 0
