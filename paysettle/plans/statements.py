@@ -137,7 +137,7 @@ def post_statements(payment_files: DataFrame, payments: DataFrame, invoices: Dat
                                 prefix + "payment_outcomes": recorded})
         allocations, balances, recorded = (out[prefix + "allocations"], out[prefix + "balance_changes"],
                                            out[prefix + "payment_outcomes"])
-    changes = keep("invoice_changes", ledger.apply_invoice_changes(invoices, allocations))
+    changes = ledger.apply_invoice_changes(invoices, allocations)
     kinds = receipts.select("file_id", "line_num", "kind")
     outcome = (F.when(~F.col("accepted"), F.lit("rejected"))
                .when(F.col("kind").isNotNull(), F.col("kind"))
@@ -148,15 +148,17 @@ def post_statements(payment_files: DataFrame, payments: DataFrame, invoices: Dat
                 .select("file_id", "line_num", "customer_id", "amount", outcome.alias("outcome"),
                         "processed", "err_message"))
     new_payments = merge._upsert(payments, recorded, ["file_id", "line_num"], ["processed", "err_message"])
+    if store is not None:
+        out = store.write_many({prefix + "invoice_changes": changes, prefix + "customer_payments": new_payments,
+                                prefix + "posting_outcomes": outcomes})
+        changes, new_payments, outcomes = (out[prefix + "invoice_changes"], out[prefix + "customer_payments"],
+                                           out[prefix + "posting_outcomes"])
     new_invoices = merge.merge_invoices(invoices, changes, invoices.limit(0))
     new_accounts = merge.merge_accounts(accounts, balances)
-    if store is not None:
-        new_payments = store.write(prefix + "customer_payments", new_payments)
     flags = payment_files.limit(0).select("file_id", F.lit(None).cast("boolean").alias("duplicate"),
                                           F.lit(None).cast("bigint").alias("duplicate_of"))
     new_files = st.advance_file_status(payment_files, flags, new_payments).drop("description", "duplicate_of")
     if store is not None:
-        outcomes = store.write(prefix + "posting_outcomes", outcomes)
         new_files = store.write(prefix + "payment_files", new_files)
     return Posted(outcomes, new_payments, new_files, receipts, allocations, new_invoices, new_accounts)
 
@@ -184,9 +186,8 @@ def _loaded(spark: SparkSession, root: str, as_of: str, name: str):
 def _checked(spark: SparkSession, root: str, as_of: str, name: str):
     t, store, loaded = _loaded(spark, root, as_of, name)
     checked = check_statements(loaded.payment_files, loaded.payments)
-    files = store.write("checked_payment_files", checked.payment_files)
-    report = store.write("check_report", checked.report)
-    return t, store, loaded, files, report
+    out = store.write_many({"checked_payment_files": checked.payment_files, "check_report": checked.report})
+    return t, store, loaded, out["checked_payment_files"], out["check_report"]
 
 
 def _resolved(spark: SparkSession, root: str, as_of: str, name: str):
