@@ -108,3 +108,49 @@ def test_reply_verdicts_match_a_plain_reading(spark, data_dir, folder):
     root = str(data_dir / folder)
     got = {r.path: r.verdict for r in settlement.run_reply_file_verdicts(spark, root).collect()}
     assert got == expected(root)
+
+
+def test_settlement_allocations_match_the_sequential_loop(spark, data_dir):
+    from decimal import Decimal
+
+    from tests.test_allocation import sequential
+    root = str(data_dir / "sf0.01")
+    con = duckdb.connect()
+    verdicts = expected(root)
+    requests = {r[0]: r[1] for r in con.execute(
+        f"SELECT finame, file_id FROM read_parquet('{root}/card_requests.parquet')").fetchall()}
+    contents = dict(con.execute(f"SELECT path, content FROM read_parquet('{root}/landed_files.parquet')").fetchall())
+    declined = set()
+    ok_files = set()
+    for path, verdict in verdicts.items():
+        if verdict != "ok":
+            continue
+        file_id = requests[path.rsplit("/", 1)[1]]
+        ok_files.add(file_id)
+        lines = re.split(r"\r?\n", bytes(contents[path]).decode("latin-1"))
+        declared = _int(_between(lines[0], ":", ";"))
+        winners = {}
+        for line in lines[1:1 + declared]:
+            d = read_detail(line)
+            winners[d[0]] = d
+        declined |= {(file_id, n) for n, d in winners.items() if d[2] is not None and d[2] > 0}
+    paid = sorted((f, n, c, a) for f, n, c, a in con.execute(
+        f"SELECT DISTINCT file_id, line_num, customer_id, amount FROM read_parquet('{root}/card_request_lines.parquet')"
+    ).fetchall() if f in ok_files and (f, n) not in declined)
+    receipts, key_of = {}, {}
+    for i, (f, n, c, a) in enumerate(paid):
+        receipts.setdefault(c, []).append((i, a))
+        key_of[i] = (f, n)
+    invoices = {}
+    for x, c, a in con.execute(
+            f"SELECT ohxact, customer_id, CAST(ohopnamt_gl * 100 AS BIGINT) FROM read_parquet('{root}/invoices.parquet') "
+            "WHERE ohstatus = 'IN' AND ohinvtype IN (5, 8) AND ohopnamt_gl > 0 ORDER BY ohxact").fetchall():
+        invoices.setdefault(c, []).append((x, a))
+    want = set()
+    for c, rc in receipts.items():
+        for i, x, v, closes in sequential(invoices.get(c, []), rc, True):
+            want.add((*key_of[i], x, Decimal(v) / 100, closes))
+    _, s = settlement._settle(spark, root)
+    keys = {r.caxact: (r.file_id, r.line_num) for r in s.receipts.collect()}
+    got = {(*keys[r.caxact], r.ohxact, r.allocated, r.closes_invoice) for r in s.allocations.collect()}
+    assert got == want and len(keys) == len(paid)
