@@ -125,3 +125,42 @@ def test_accepted_payments_match_the_load_rules(spark, data_dir, folder):
     got = {(r.file_id, r.line_num): (r.amount, r.phone_number, r.custcode, r.path, r.line_no)
            for r in loaded.payments.collect()}
     assert got == want
+
+
+def test_cash_posting_matches_a_sequential_loop(spark, data_dir):
+    from paysettle.plans.statements import post_statements, resolve
+    from paysettle.sources.store import RunStore
+    from tests.test_allocation import sequential
+    root = str(data_dir / "sf0.01")
+    t = statements.Tables(spark, root)
+    store = RunStore.fresh(spark, "test-cash-posting")
+    loaded = statements.ingest_statements(t.landed_files, store=store)
+    files = store.write("checked", statements.check_statements(loaded.payment_files, loaded.payments).payment_files)
+    payments = store.write("resolved", resolve(loaded.payments, t.billing_accounts, t.contract_services).payments)
+    checked = {r.file_id for r in files.collect() if r.file_status == "01"}
+    responsible = {r.customer_id for r in t.billing_accounts.collect() if r.paymntresp == "X"}
+    todo = sorted((r.file_id, r.line_num, r.customer_id, int(r.amount * 100)) for r in payments.collect()
+                  if r.file_id in checked and r.customer_id is not None and r.processed is None
+                  and r.customer_id in responsible and r.amount > 0)
+    open_items = {}
+    for r in t.invoices.filter("ohstatus = 'IN' AND ohopnamt_gl > 0").select(
+            "ohxact", "customer_id", "ohopnamt_gl").orderBy("ohxact").collect():
+        open_items.setdefault(r.customer_id, []).append((r.ohxact, int(r.ohopnamt_gl * 100)))
+    kinds, paying, key_of, before = {}, {}, {}, {}
+    for i, (f, n, c, a) in enumerate(todo):
+        total = sum(v for _, v in open_items.get(c, []))
+        kind = "payment" if before.get(c, 0) < total else "advance"
+        before[c] = before.get(c, 0) + a
+        kinds[(f, n)] = kind
+        key_of[i] = (f, n)
+        if kind == "payment":
+            paying.setdefault(c, []).append((i, a))
+    want = {(*key_of[i], x, Decimal(v) / 100) for c, rc in paying.items()
+            for i, x, v, _ in sequential(open_items.get(c, []), rc, False)}
+    posted = post_statements(files, payments, t.invoices, t.billing_accounts, store=store, prefix="posted_")
+    got_kinds = {(r.file_id, r.line_num): r.outcome for r in posted.outcomes.collect()
+                 if r.outcome in ("payment", "advance")}
+    assert got_kinds == kinds
+    keys = {r.caxact: (r.file_id, r.line_num) for r in posted.receipts.collect()}
+    got = {(*keys[r.caxact], r.ohxact, r.allocated) for r in posted.allocations.collect()}
+    assert got == want
