@@ -72,7 +72,7 @@ def ingest_statements_incremental(stream: DataFrame, store_root: str, checkpoint
     """Load statement files under ``cash_root`` as they arrive; ids follow arrival order.
 
     Tables in the store: ``payment_files``, ``customer_payments``, ``quarantine``,
-    ``load_log``, ``loaded_files``, one ``batch_id`` folder per micro-batch.
+    ``load_log``, ``loaded_files``, one ``batch_id``/``attempt`` folder per micro-batch.
     """
     _run(stream, _ingest_handler(store_root, as_of, cash_root), checkpoint)
 

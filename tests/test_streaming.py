@@ -157,3 +157,17 @@ def test_incremental_jobs_equal_the_batch_jobs(spark, sf001):
     settled_batch = settlement.run_settle_responses(spark, sf001, AS_OF)
     assert settled_stream.exceptAll(settled_batch).count() == 0
     assert settled_batch.exceptAll(settled_stream).count() == 0
+
+
+def test_a_failed_attempt_is_never_read(spark):
+    from paysettle.sources.store import RunStore
+    from paysettle.streaming.batches import BatchStore, is_committed, read_committed
+    root = tempfile.mkdtemp(prefix="attempts-")
+    failed = BatchStore(spark, root, 0)
+    failed.write("rows", spark.createDataFrame([(1,)], "x bigint"))
+    assert not is_committed(RunStore(spark, root), 0)
+    assert read_committed(RunStore(spark, root), "rows").count() == 0
+    retry = BatchStore(spark, root, 0)
+    retry.write("rows", spark.createDataFrame([(2,)], "x bigint"))
+    retry.commit()
+    assert [r.x for r in read_committed(RunStore(spark, root), "rows").collect()] == [2]
