@@ -11,8 +11,8 @@ than d hash ranges, one with exactly the same content.  Each range's content is
 and only documents with a key in common are compared.  No link is lost this way.
 
 Equal sets are one node throughout, so copies are never paired.  Within a key, nodes are
-compared with the smallest node first; members of different components after that meet
-box by box.
+compared with one node first, in turns, which joins large groups at little cost; nodes
+that are still in different components then meet in the tree.
 """
 
 from __future__ import annotations
@@ -36,6 +36,8 @@ CLASS_RATIO = 1.6
 # Node ids sent to every task at once, 16 bytes each; a larger table is joined by shuffle.
 BROADCAST_NODES = 1_000_000
 HASH_BYTES = 5
+LEAF = 32
+CELL_NODES = 8192
 _TABLE = byte_table(WHITE_SPACE, lower=True)
 
 
@@ -174,26 +176,103 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return near.join(side(full, "a"), "a").join(side(full, "b"), "b").mapInArrow(_verify(percent), "a long, b long")
 
 
-def _pairs_between(met: DataFrame, roots: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a key but no component yet, except those with the key's first node.
+def _bound(n_a: np.ndarray, counts_a: np.ndarray, n_b: np.ndarray, counts_b: np.ndarray, percent: int) -> np.ndarray:
+    """For every a and b, points or boxes, whether their counts allow enough common shingles."""
+    common = np.minimum(counts_a[:, None, :], counts_b[None, :, :]).sum(axis=2, dtype=np.int64)
+    return common * (100 + percent) >= percent * (n_a[:, None] + n_b[None, :])
 
-    The members of one component in one key are a box: their least size and the largest
-    count of each group.  Only the members of boxes that may hold a link are paired.
+
+def _search_tree(nodes: np.ndarray, roots: np.ndarray, n: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
+    """Pairs of nodes of different components that may be linked, by a tree of count vectors.
+
+    Leaves hold ``LEAF`` points close in size; a leaf's box has the least size and the
+    largest count of each group.
     """
-    placed = met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    order = np.argsort(n, kind="stable")
+    nodes, roots, n = nodes[order], roots[order], n[order]
+    counts = counts[order].astype(np.uint16 if counts.max() < 1 << 16 else np.int64)
+    leaves = np.arange(0, len(nodes), LEAF)
+    low, corner = n[leaves], np.maximum.reduceat(counts, leaves, axis=0)
+    out = [np.empty((0, 2), dtype=np.int64)]
+    for i, start in enumerate(leaves.tolist()):
+        own = slice(start, start + LEAF)
+        last = np.searchsorted(low, 100 * n[own][-1] // percent, side="right")
+        near = i + np.flatnonzero(_bound(low[i:i + 1], corner[i:i + 1], low[i:last], corner[i:last], percent)[0])
+        others = (leaves[near][:, None] + np.arange(LEAF)).ravel()
+        others = others[others < len(nodes)]
+        x, y = np.nonzero(_bound(n[own], counts[own], n[others], counts[others], percent)
+                          & (roots[own][:, None] != roots[others][None, :]))
+        out.append(np.column_stack([nodes[own][x], nodes[others][y]]))
+    return np.sort(np.concatenate(out), axis=1)
+
+
+def _search_keys(percent: int) -> Callable:
+    """Search the tree of each cell of each key; the rows of a cell come one after the other."""
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none, waiting = np.empty((0, 2), dtype=np.int64), None
+        for batch in _with_end(batches):
+            if batch is not None:
+                table = pa.Table.from_batches([batch] if waiting is None else [waiting, batch]).combine_chunks()
+                waiting = table.to_batches()[0]
+            if waiting is None:
+                return
+            cells = np.column_stack([waiting.column(c).to_numpy() for c in ("key", "low", "high")])
+            starts = np.flatnonzero(np.concatenate([[True], (cells[1:] != cells[:-1]).any(axis=1)]))
+            ends = np.append(starts[1:], len(cells))
+            if batch is not None:  # the last cell may go on in the next batch
+                starts, ends = starts[:-1], ends[:-1]
+            nodes, roots, n = (waiting.column(c).to_numpy() for c in ("node", "root", "n"))
+            counts = waiting.column("counts").flatten().to_numpy().reshape(-1, GROUPS)
+            found = [_search_tree(nodes[a:b], roots[a:b], n[a:b], counts[a:b], percent)
+                     for a, b in zip(starts, ends) if b - a > 1]
+            pairs = np.unique(np.concatenate(found), axis=0) if found else none
+            yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+            waiting = waiting.slice(ends[-1]) if len(ends) else waiting
+    return search
+
+
+def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from (batch for batch in batches if batch.num_rows)
+    yield None
+
+
+def _unsettled(met: DataFrame, roots: DataFrame) -> DataFrame:
+    """Rows (key, node, root) of the keys whose nodes are in two or more components."""
     key = Window.partitionBy("key")
-    placed = (placed.withColumn("_low", F.min("root").over(key)).withColumn("_high", F.max("root").over(key))
-              .filter("_low < _high").join(sets.select("node", "n", "counts"), "node"))
-    boxes = placed.groupBy("key", "root").agg(
-        F.min("n").alias("n"), F.array(*[F.max(F.col("counts")[i]) for i in range(GROUPS)]).alias("corner"))
-    near = (boxes.alias("x").join(boxes.alias("y"), "key").filter("x.root < y.root")
-            .filter(_may_link(F.col("x.n"), F.col("x.corner"), F.col("y.n"), F.col("y.corner"), percent))
-            .select("key", F.col("x.root").alias("root_a"), F.col("y.root").alias("root_b")))
-    members = placed.select("key", "root", "node", "first")
-    return (near.join(members.select("key", F.col("root").alias("root_a"), F.col("node").alias("a"), "first"),
-                      ["key", "root_a"])
-            .join(members.select("key", F.col("root").alias("root_b"), F.col("node").alias("b")), ["key", "root_b"])
-            .filter("a != first and b != first").select("a", "b").distinct())
+    return (met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+            .withColumn("_low", F.min("root").over(key)).withColumn("_high", F.max("root").over(key))
+            .filter("_low < _high").select("key", "node", "root"))
+
+
+def _first_pairs(open_rows: DataFrame, turn: int) -> DataFrame:
+    """Each node of a key with the key's first node in an order that differs by ``turn``."""
+    order = F.struct(F.xxhash64("node", F.lit(turn)), "node", "root")
+    first = F.min(order).over(Window.partitionBy("key"))
+    return (open_rows.withColumn("_first", first).filter("_first.root != root")
+            .select(F.least("node", "_first.node").alias("a"), F.greatest("node", "_first.node").alias("b")).distinct())
+
+
+def _remaining_pairs(open_rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """All pairs of nodes that share a key, but no component, and may be linked by their counts.
+
+    The nodes of a very common key are dealt to cells, and each pair of cells is searched.
+    """
+    cells = F.ceil(F.count("*").over(Window.partitionBy("key")) / CELL_NODES).cast("long")
+    own = F.pmod(F.xxhash64("node"), F.col("_cells"))
+    return (open_rows.withColumn("_cells", cells).withColumn("_own", own)
+            .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_cells") - 1)))
+            .select("key", F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"), "node", "root")
+            .join(sets.select("node", "n", "counts"), "node")
+            .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
+            .select("key", "low", "high", "node", "root", "n", "counts")
+            .mapInArrow(_search_keys(percent), "a long, b long").distinct())
+
+
+def _joined(roots: DataFrame, links: DataFrame, store: RunStore, name: str) -> DataFrame:
+    """``roots`` after joining the components that ``links`` connect."""
+    known = roots.filter("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+    return connected_components(links.union(known), store, name)
 
 
 def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -213,8 +292,8 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     key = Window.partitionBy("key")
     met = store.write("met", in_use.select("text").mapInArrow(_post_keys(percent), "key long, node long")
-                      .withColumn("first", F.min("node").over(key)).withColumn("_last", F.max("node").over(key))
-                      .filter("first < _last").select("key", "node", "first").distinct())
+                      .withColumn("_first", F.min("node").over(key)).withColumn("_last", F.max("node").over(key))
+                      .filter("_first < _last").select("key", "node").distinct())
     nodes = met.select("node").distinct()
     holders = counted.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     holders = store.write("holders", holders)
@@ -223,12 +302,22 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     sets = store.write("sets", in_use.join(holders, "doc_id").select("node", "text").mapInArrow(
         _keep_sets, "node long, n long, counts array<long>, hashes binary").dropDuplicates(["node"]))
 
-    star = met.filter("node != first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
-    links = store.write("links", _links(star, sets, percent))
-    roots = connected_components(links, store, "star")
-    rest = store.write("rest", _links(_pairs_between(met, roots, sets, percent), sets, percent))
-    if not rest.isEmpty():
-        roots = connected_components(links.union(rest), store, "all")
+    # Large groups join up through a few first nodes; only what stays apart is searched in full.
+    roots = nodes.select("node", F.col("node").alias("root"))
+    turn = 0
+    while True:
+        open_rows = store.write(f"open-{turn}", _unsettled(met, roots))
+        links = store.write(f"links-{turn}", _links(_first_pairs(open_rows, turn), sets, percent))
+        found = links.count()
+        if found:
+            roots = _joined(roots, links, store, f"first-{turn}")
+        turn += 1
+        if found * 100 <= sets.count():
+            break
+    open_rows = store.write("open-rest", _unsettled(met, roots))
+    links = store.write("links-rest", _links(_remaining_pairs(open_rows, sets, percent), sets, percent))
+    if not links.isEmpty():
+        roots = _joined(roots, links, store, "rest")
 
     smallest = (counted.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
                 .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
