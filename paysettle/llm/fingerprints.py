@@ -123,7 +123,8 @@ def with_next_document(docs: DataFrame) -> DataFrame:
     before = {head: heads[i - 1][0] for i, (_, head) in enumerate(heads)}
     host = F.lit(None).cast("int")
     if before:
-        host = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])[F.col("_order")]
+        pairs = [(F.lit(head).cast("long"), F.lit(block)) for head, block in before.items()]
+        host = F.create_map(*[x for pair in pairs for x in pair])[F.col("_order")]
     places = F.array_compact(F.array(
         F.struct(F.col("_block").alias("block"), F.lit(False).alias("guest")),
         F.when(host.isNotNull(), F.struct(host.alias("block"), F.lit(True).alias("guest")))))
