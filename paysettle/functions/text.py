@@ -31,7 +31,7 @@ def split_lines(text: Column) -> Column:
 
     The empty piece after a final line end is not a line, so an empty text has none.
     """
-    body = F.regexp_replace(text, "\r?\n$", "")
+    body = F.regexp_replace(text, "\r?\n\\z", "")
     return F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(body, "\r?\n", -1))
 
 
@@ -52,9 +52,9 @@ def fixed_text(raw: Column) -> Column:
 
 
 # A statement amount: optional minus, one to five digits, optional decimals.
-AMOUNT_PATTERN = r"^-?[0-9]{1,5}(\.[0-9]{1,2})?$"
+AMOUNT_PATTERN = r"^-?[0-9]{1,5}(\.[0-9]{1,2})?\z"
 # A whole number in base 10 that fits a long.
-INTEGER_PATTERN = r"^-?[0-9]{1,18}$"
+INTEGER_PATTERN = r"^-?[0-9]{1,18}\z"
 
 
 def parse_integer(raw: Column) -> Column:

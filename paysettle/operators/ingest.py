@@ -67,7 +67,7 @@ def discover_statement_files(landed: DataFrame, sources: DataFrame | None = None
     has no layout is kept with ``skipped`` true.  Content travels along for the reader.
     """
     sources = sources if sources is not None else sources_frame(landed.sparkSession)
-    rest = F.substring(F.col("path"), len(root) + 1, 1 << 20)
+    rest = F.substring(F.col("path"), F.lit(len(root) + 1), F.length("path"))
     files = (landed.filter(F.col("path").startswith(root))
              .withColumn("file_name", path_name(F.col("path")))
              .withColumn("source", F.regexp_extract(rest, r"^(.*)/[^/]*$", 1))

@@ -107,7 +107,7 @@ FROM balances b LEFT JOIN billing_accounts a ON a.customer_id = b.customer_id
 def select_debits(amounts: DataFrame, threshold: Decimal | str | float = Decimal("100.00")) -> DataFrame:
     """Rows owing at least ``threshold``, in minor units; a negative threshold gives no rows."""
     limit = Decimal(str(threshold))
-    kept = amounts.filter(F.col("amount") >= F.lit(limit).cast(MONEY))
+    kept = amounts.filter(F.col("amount") >= F.lit(limit))
     if limit < 0:
         kept = kept.filter(F.lit(False))
     return kept.withColumn("amount_minor", to_minor(F.col("amount"))).drop("amount")
@@ -129,7 +129,7 @@ def request_names(card_type, day, seq_id):
 
 def reply_name(fbname):
     """The reply name: the request name with only its first letter replaced by ``I``."""
-    return F.concat(F.lit("I"), F.substring(fbname, 2, 1 << 20))
+    return F.concat(F.lit("I"), F.substring(fbname, F.lit(2), F.length(fbname)))
 
 
 MAX_DAILY_SEQUENCE = 99

@@ -73,13 +73,13 @@ def _before(text: Column, sep: str) -> Column:
 def _between_first(text: Column, left: str, right: str) -> Column:
     """Text between the first ``left`` and the first ``right`` after it; NULL without both."""
     lpos = F.instr(text, left)
-    rest = F.substring(text, lpos + 1, 1 << 20)
+    rest = F.substring(text, lpos + 1, F.length(text))
     rpos = F.instr(rest, right)
     return F.when((lpos > 0) & (rpos > 0), F.substring(rest, F.lit(1), rpos - 1))
 
 
 def _is_integer(text: Column) -> Column:
-    return F.coalesce(text.rlike(r"^-?[0-9]{1,18}$"), F.lit(False))
+    return F.coalesce(text.rlike(r"^-?[0-9]{1,18}\z"), F.lit(False))
 
 
 def parse_reply_files(admitted: DataFrame) -> DataFrame:
@@ -89,6 +89,8 @@ def parse_reply_files(admitted: DataFrame) -> DataFrame:
     line after them is the footer.  Later lines are ignored.
     """
     lines = split_lines(decode_ascii(F.col("content")))
+    # A header may declare more lines than the file has, or than an array can hold.
+    following = F.greatest(F.lit(0), F.least(F.col("declared"), F.col("_n"))).cast("int")
     return (admitted.filter(F.col("verdict") == "admitted")
             .select("file_id", "finame", "path", lines.alias("_lines"))
             .withColumn("_n", F.size("_lines"))
@@ -99,11 +101,11 @@ def parse_reply_files(admitted: DataFrame) -> DataFrame:
             .drop("_declared_text")
             .withColumn("declared_ok", F.col("header").isNotNull() & F.col("declared").isNotNull())
             .withColumn("details", F.when(F.col("declared_ok") & (F.col("declared") > 0),
-                                          F.slice("_lines", 2, F.greatest(F.col("declared"), F.lit(1))))
+                                          F.slice("_lines", F.lit(2), following))
                         .otherwise(F.array().cast("array<string>")))
             .withColumn("footer", F.when(F.col("declared_ok") & (F.col("declared") >= 0)
                                          & (F.col("_n") >= F.col("declared") + 2),
-                                         F.element_at("_lines", (F.col("declared") + 2).cast("int"))))
+                                         F.element_at("_lines", following + 2)))
             .drop("_lines"))
 
 
@@ -122,7 +124,7 @@ def read_response_files(parsed: DataFrame) -> DataFrame:
         "file_id", "_pos", F.element_at("_parts", 1).alias("_line_text"),
         F.when(n >= 2, F.element_at("_parts", 2)).alias("cardnum"),
         F.when(n >= 3, F.element_at("_parts", 3)).alias("_amount_text"),
-        F.when(n >= 4, F.array_join(F.slice("_parts", 4, 1 << 20), ":")).alias("_after"))
+        F.when(n >= 4, F.array_join(F.slice("_parts", F.lit(4), F.size("_parts")), ":")).alias("_after"))
     checked = fields.select(
         "file_id", "_pos", "cardnum", "_line_text", "_amount_text", "_after",
         _is_integer(F.col("_line_text")).alias("_line_ok"), _is_integer(F.col("_amount_text")).alias("_amount_ok"),

@@ -65,7 +65,9 @@ def request_debits(t: Tables, store: RunStore, out_root: str, pm_id: int | None
     ``card_requests_new`` and ``card_request_lines_new``, the rows appended to the
     stored tables) and one text file per header under ``out_root`` + the product's
     ``fbpath``.  Returns code -1 for an unknown product, 0 otherwise (also when nobody
-    qualifies and no file is made), and -2 for a refused negative threshold.
+    qualifies and no file is made), -2 for a refused negative threshold, and -3 when a
+    product has debits but no request file, because its names of the day are used up; the
+    store's ``refused_debits`` holds those debits, and other products go on.
     """
     if Decimal(str(threshold)) < 0:
         return RequestRun(-2, t.card_requests.limit(0), t.card_request_lines.limit(0), [])
@@ -81,7 +83,8 @@ def request_debits(t: Tables, store: RunStore, out_root: str, pm_id: int | None
         t.card_products.select("pm_id", F.col("fbpath").alias("folder")), "pm_id")
     text = rq.render_request_file(headers, lines).join(folders, "fbname")
     files = write_text_files(text, out_root, targets=folders)
-    return RequestRun(0, headers, lines, files)
+    refused = store.write("refused_debits", selected.join(headers.select("pm_id"), "pm_id", "left_anti"))
+    return RequestRun(0 if refused.isEmpty() else -3, headers, lines, files)
 
 
 def after_request(t: Tables, run: RequestRun) -> Tables:

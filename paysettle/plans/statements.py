@@ -224,8 +224,7 @@ def run_statements_to_ledger(spark: SparkSession, root: str, as_of: str = DEFAUL
                     F.coalesce(F.col("_amt"), F.lit(0)).cast(MONEY).alias("posted_amount")))
 
 
-def run_post_until_settled(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF,
-                           max_rounds: int = 10) -> DataFrame:
+def run_post_until_settled(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Repeat identification, posting and status moves until a round changes nothing.
 
     Each round's state is written to the store, so the loop's lineage stays one round
@@ -241,10 +240,11 @@ def run_post_until_settled(spark: SparkSession, root: str, as_of: str = DEFAULT_
         posted = post_statements(files, resolved, invoices, accounts, as_of, store, f"round{rounds}_", base_caxact)
         changed_payments = _changed(payments, posted.payments, ["file_id", "line_num"], ["customer_id", "processed"])
         changed_files = _changed(files, posted.payment_files, ["file_id"], ["file_status"])
-        base_caxact = posted.receipts.agg(F.max("caxact")) if base_caxact is None else \
-            posted.receipts.agg(F.max("caxact")).unionByName(base_caxact).agg(F.max(F.col(base_caxact.columns[0])))
+        highest = F.max("caxact").alias("caxact")
+        receipts = posted.receipts.select("caxact")
+        base_caxact = (receipts if base_caxact is None else receipts.unionByName(base_caxact)).agg(highest)
         payments, files, invoices, accounts = posted.payments, posted.payment_files, posted.invoices, posted.accounts
-        if (changed_payments == 0 and changed_files == 0) or rounds >= max_rounds:
+        if changed_payments == 0 and changed_files == 0:
             break
     pending = payments.groupBy("file_id").agg(F.count_if(F.col("processed").isNull()).alias("pending"))
     return (files.select("file_id", "file_status").join(pending, "file_id", "left")
