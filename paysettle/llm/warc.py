@@ -8,6 +8,7 @@ size and digest of the response they refer to.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import re
 from collections.abc import Iterator
@@ -70,18 +71,16 @@ def _record(date: Column) -> Column:
 
 
 def write_archives(pages: DataFrame, path: str) -> None:
-    """Write a record for every row of ``pages`` (page_id, url, html) into WARC files in ``path``.
+    """Write a record for every row of ``pages`` (page_id, url, html) into gzipped WARC files in ``path``.
 
     A null html is an empty payload, a null or empty url leaves its header out.
     """
-    total = pages.agg(F.sum(F.coalesce(F.octet_length("html"), F.lit(0)).cast("long") + 500)).first()[0] or 0
-    archives = max(1, -(-total // ARCHIVE_BYTES))
+    size = pages.agg(F.avg(F.coalesce(F.octet_length("html"), F.lit(0)) + 500)).first()[0] or 1
     date = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    records = resolve_revisits(pages.select("page_id", "url", "html")).select(
-        _record(date).alias("value"), F.xxhash64("page_id", "url").alias("_place"))
+    records = resolve_revisits(pages.select("page_id", "url", "html")).select(_record(date).alias("value"))
     # The text writer puts its separator behind each row, which is what ends a record.
-    (records.repartition(archives, "_place").select("value")
-     .write.option("lineSep", END_OF_RECORD).text(path))
+    (records.write.option("lineSep", END_OF_RECORD).option("compression", "gzip")
+     .option("maxRecordsPerFile", max(1, int(ARCHIVE_BYTES / size))).text(path))
 
 
 HEADER_ID = re.compile(r"<urn:page:(-?\d+)>")
@@ -115,7 +114,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for content in batch.column("content"):
-                rows = list(_parse(content.as_py()))
+                rows = list(_parse(gzip.decompress(content.as_py())))
                 for i in range(0, len(rows), 1000):
                     yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows[i:i + 1000]), types)],
                                           names=names)
