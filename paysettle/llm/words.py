@@ -23,8 +23,12 @@ _MASK = (1 << 64) - 1
 
 
 def byte_table(separators: bytes, lower: bool) -> np.ndarray:
-    """A map of bytes: separators become 0, A-Z lower case if asked, others stay."""
+    """A map of bytes: separators become 0, A-Z lower case if asked, others stay.
+
+    The null character, unless it separates words, becomes a byte that UTF-8 never has.
+    """
     table = np.arange(256, dtype=np.uint8)
+    table[0] = 255
     if lower:
         table[65:91] += 32
     table[list(separators)] = 0
