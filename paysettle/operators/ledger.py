@@ -84,9 +84,11 @@ def allocate_fifo(receipts: DataFrame, invoices: DataFrame, types: Sequence[int]
     One row per receipt and invoice that overlap: ``allocated`` is the overlap length,
     ``closes_invoice`` is true when this receipt reaches the invoice's end.  With
     ``keep_zero`` a receipt ending exactly where an invoice starts also gets a 0.00 row
-    for that invoice.  Receipts must be positive; others allocate nothing.
+    for that invoice, and so does a receipt of 0.00 for the invoice it falls on.
+    Negative receipts allocate nothing.
     """
-    rcpt = receipts.filter(F.col("cachkamt") > 0).select("customer_id", "caxact", "cachkamt")
+    least = F.col("cachkamt") >= 0 if keep_zero else F.col("cachkamt") > 0
+    rcpt = receipts.filter(least).select("customer_id", "caxact", "cachkamt")
     payers = rcpt.select("customer_id").distinct()
     inv = (open_items(invoices, types).join(payers, "customer_id", "left_semi")
            .select("customer_id", "ohxact", F.col("ohopnamt_gl").alias("_amt")))
@@ -96,14 +98,20 @@ def allocate_fifo(receipts: DataFrame, invoices: DataFrame, types: Sequence[int]
     rcpt = (running_total(rcpt, ["customer_id"], "caxact", "cachkamt", "plo")
             .withColumn("plo", F.col("plo").cast(POSITION))
             .withColumn("phi", (F.col("plo") + F.col("cachkamt")).cast(POSITION)))
+    nothing, rcpt = rcpt.filter(F.col("cachkamt") == 0), rcpt.filter(F.col("cachkamt") > 0)
 
     inv_struct = F.struct(F.col("ohxact").alias("id"), F.col("lo").alias("lo"), F.col("hi").alias("hi"))
     rc_struct = F.struct(F.col("caxact").alias("id"), F.col("plo").alias("lo"), F.col("phi").alias("hi"))
-    starts = (inv.select("customer_id", F.col("lo").alias("pos"), inv_struct.alias("inv"),
-                         F.lit(None).cast(rc_struct_type()).alias("rc"), F.lit(0).alias("kind"))
-              .unionByName(rcpt.select("customer_id", F.col("plo").alias("pos"),
-                                       F.lit(None).cast(rc_struct_type()).alias("inv"),
-                                       rc_struct.alias("rc"), F.lit(1).alias("kind"))))
+    none = F.lit(None).cast(rc_struct_type())
+    no_id = F.lit(None).cast("bigint").alias("zero_caxact")
+    starts = (inv.select("customer_id", F.col("lo").alias("pos"), inv_struct.alias("inv"), none.alias("rc"),
+                         F.lit(0).alias("kind"), no_id)
+              .unionByName(rcpt.select("customer_id", F.col("plo").alias("pos"), none.alias("inv"),
+                                       rc_struct.alias("rc"), F.lit(1).alias("kind"), no_id)))
+    if keep_zero:
+        starts = starts.unionByName(nothing.select(
+            "customer_id", F.col("plo").alias("pos"), none.alias("inv"), none.alias("rc"), F.lit(2).alias("kind"),
+            F.col("caxact").cast("bigint").alias("zero_caxact")))
     starts = starts.withColumn("_pblk", F.floor(F.col("pos") / F.lit(POSITION_BLOCK)).cast("bigint"))
     covered = carry_forward(starts, ["customer_id"], "pos", "_pblk", ["inv", "rc"])
     # A pair starts at the later of its two starts; on a tie only the invoice start emits it.
@@ -122,7 +130,11 @@ def allocate_fifo(receipts: DataFrame, invoices: DataFrame, types: Sequence[int]
             .join(ends, ["customer_id", "_pos"])
             .select("caxact", "ohxact", "customer_id", F.lit(0).cast(MONEY).alias("allocated"),
                     F.lit(False).alias("closes_invoice")))
-    return pairs.unionByName(zero)
+    on_invoice = (F.col("kind") == 2) & F.col("inv").isNotNull() & (F.col("pos") < F.col("inv.hi"))
+    of_nothing = covered.filter(on_invoice).select(
+        F.col("zero_caxact").alias("caxact"), F.col("inv.id").alias("ohxact"), "customer_id",
+        F.lit(0).cast(MONEY).alias("allocated"), F.lit(False).alias("closes_invoice"))
+    return pairs.unionByName(zero).unionByName(of_nothing)
 
 
 def rc_struct_type() -> str:
@@ -165,17 +177,19 @@ def book_advances(receipts: DataFrame, allocations: DataFrame, as_of: str,
         as_day_start(as_of).alias("ohentdate"))
 
 
-def build_cash_details(allocations: DataFrame, advances: DataFrame, receipts: DataFrame,
+def build_cash_details(allocations: DataFrame, advances: DataFrame | None, receipts: DataFrame,
                        invoices: DataFrame, currency: DataFrame, as_of: str) -> DataFrame:
-    """The 26-column detail rows of each receipt: one per allocation and one per advance."""
+    """The 26-column detail rows of each receipt: one per allocation and one per advance, if any."""
     inv = invoices.select("ohxact", "ohglar")
     alloc = (allocations.join(inv, "ohxact")
              .select("caxact", F.col("ohxact").alias("cadoxact"), F.col("ohglar").alias("cadglar"),
                      F.col("allocated").alias("_amt"),
                      F.when(F.col("closes_invoice"), "full").otherwise("partial").alias("kind")))
-    adv = advances.select("caxact", F.col("ohxact").alias("cadoxact"), F.lit(ADVANCE_ACCOUNT).alias("cadglar"),
-                          (-F.col("ohopnamt_gl")).cast(MONEY).alias("_amt"), F.lit("advance").alias("kind"))
-    keyed = alloc.unionByName(adv).join(receipts.select("caxact", "file_id", "line_num"), "caxact")
+    if advances is not None:
+        alloc = alloc.unionByName(advances.select(
+            "caxact", F.col("ohxact").alias("cadoxact"), F.lit(ADVANCE_ACCOUNT).alias("cadglar"),
+            (-F.col("ohopnamt_gl")).cast(MONEY).alias("_amt"), F.lit("advance").alias("kind")))
+    keyed = alloc.join(receipts.select("caxact", "file_id", "line_num"), "caxact")
     fc = F.broadcast(currency.select(F.col("fc_id").cast("bigint").alias("_fc")))
     amt = F.col("_amt").cast(MONEY)
     zero = F.lit(0).cast(MONEY)

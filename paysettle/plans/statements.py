@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from paysettle.functions.money import MONEY
 from paysettle.operators import identity, ingest as ig, ledger, merge, posting, statements as st
+from paysettle.operators.versions import gl_currency
 from paysettle.sources.store import RunStore
 from paysettle.sources.tables import Tables
 
@@ -111,13 +112,15 @@ class Posted:
 
 def post_statements(payment_files: DataFrame, payments: DataFrame, invoices: DataFrame, accounts: DataFrame,
                     as_of: str = DEFAULT_AS_OF, store: RunStore | None = None, prefix: str = "",
-                    base_caxact: DataFrame | None = None) -> Posted:
+                    base_caxact: DataFrame | None = None, currency: DataFrame | None = None) -> Posted:
     """Post identified payments of checked files and record every outcome.
 
     Receipts of kind payment are allocated to the customer's open ``IN`` invoices of any
     type, oldest first; advances allocate nothing.  Invoice and balance changes are
     written as change tables and the returned invoices and accounts are their keyed
     merges; payments are marked processed and files with no pending line move to ``02``.
+    With a store and the ledger ``currency``, the allocations' detail rows are written as
+    ``cash_details``.
     """
     def keep(name, df):
         return store.write(prefix + name, df) if store is not None else df
@@ -138,6 +141,8 @@ def post_statements(payment_files: DataFrame, payments: DataFrame, invoices: Dat
         allocations, balances, recorded = (out[prefix + "allocations"], out[prefix + "balance_changes"],
                                            out[prefix + "payment_outcomes"])
     changes = ledger.apply_invoice_changes(invoices, allocations)
+    if currency is not None:
+        keep("cash_details", ledger.build_cash_details(allocations, None, receipts, invoices, currency, as_of))
     kinds = receipts.select("file_id", "line_num", "kind")
     outcome = (F.when(~F.col("accepted"), F.lit("rejected"))
                .when(F.col("kind").isNotNull(), F.col("kind"))
@@ -201,7 +206,8 @@ def statements_to_ledger(spark: SparkSession, root: str, as_of: str = DEFAULT_AS
     """Ingest, check, identify, post and advance statuses; returns the store and reports."""
     t, store, loaded, files, resolved = _resolved(spark, root, as_of, "statements-to-ledger")
     payments = resolved.drop("matched_by", "ambiguous")
-    posted = post_statements(files, payments, t.invoices, t.billing_accounts, as_of, store, "posted_")
+    posted = post_statements(files, payments, t.invoices, t.billing_accounts, as_of, store, "posted_",
+                             currency=gl_currency(t.currency_versions))
     return t, store, loaded, posted
 
 
@@ -237,7 +243,8 @@ def run_post_until_settled(spark: SparkSession, root: str, as_of: str = DEFAULT_
     while True:
         rounds += 1
         resolved = resolve(payments, accounts, t.contract_services).payments
-        posted = post_statements(files, resolved, invoices, accounts, as_of, store, f"round{rounds}_", base_caxact)
+        posted = post_statements(files, resolved, invoices, accounts, as_of, store, f"round{rounds}_", base_caxact,
+                                 gl_currency(t.currency_versions))
         changed_payments = _changed(payments, posted.payments, ["file_id", "line_num"], ["customer_id", "processed"])
         changed_files = _changed(files, posted.payment_files, ["file_id"], ["file_status"])
         highest = F.max("caxact").alias("caxact")
@@ -395,19 +402,22 @@ def run_classify_payments(spark: SparkSession, root: str, as_of: str = DEFAULT_A
 
 def run_post_cash_payments(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     t, store, files, payments = _post_inputs(spark, root, as_of, "post-cash")
-    posted = post_statements(files, payments, t.invoices, t.billing_accounts, as_of, store, "posted_")
+    posted = post_statements(files, payments, t.invoices, t.billing_accounts, as_of, store, "posted_",
+                             currency=gl_currency(t.currency_versions))
     return posted.receipts.drop("kind")
 
 
 def run_record_payment_outcomes(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     t, store, files, payments = _post_inputs(spark, root, as_of, "outcomes")
-    post_statements(files, payments, t.invoices, t.billing_accounts, as_of, store, "posted_")
+    post_statements(files, payments, t.invoices, t.billing_accounts, as_of, store, "posted_",
+                    currency=gl_currency(t.currency_versions))
     return store.read("posted_payment_outcomes")
 
 
 def run_post_statements(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     t, store, files, payments = _post_inputs(spark, root, as_of, "post")
-    return post_statements(files, payments, t.invoices, t.billing_accounts, as_of, store, "posted_").outcomes
+    return post_statements(files, payments, t.invoices, t.billing_accounts, as_of, store, "posted_",
+                           currency=gl_currency(t.currency_versions)).outcomes
 
 
 def run_unidentified_payments(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from paysettle.functions.text import split_lines
-from paysettle.operators import requests, responses
+from paysettle.operators import ledger, requests, responses
 
 
 def test_a_blank_last_line_is_a_line(spark):
@@ -28,3 +28,16 @@ def test_a_huge_declared_count_reads_the_footer_as_a_detail(spark):
     assert rows[2].details == ["1:c:5:1;"] and rows[2].footer == "I:5:;"
     details = responses.read_response_files(responses.parse_reply_files(df)).filter("file_id = 1").collect()
     assert [r.bad_number for r in details] == [False, True]
+
+
+def test_a_receipt_of_nothing_names_the_invoice_it_falls_on(spark):
+    invoices = spark.createDataFrame([(1, 7, "IN", 5, "10.00"), (2, 7, "IN", 5, "5.00")],
+                                     "ohxact long, customer_id long, ohstatus string, ohinvtype int, a string") \
+        .withColumn("ohopnamt_gl", F.col("a").cast("decimal(18,2)"))
+    receipts = spark.createDataFrame([(1, 7, "0.00"), (2, 7, "4.00"), (3, 7, "0.00"), (4, 7, "11.00"), (5, 7, "0.00")],
+                                     "caxact long, customer_id long, a string") \
+        .withColumn("cachkamt", F.col("a").cast("decimal(18,2)"))
+    rows = {(r.caxact, r.ohxact, str(r.allocated)) for r in ledger.allocate_fifo(receipts, invoices).collect()}
+    assert rows == {(1, 1, "0.00"), (2, 1, "4.00"), (3, 1, "0.00"), (4, 1, "6.00"), (4, 2, "5.00")}
+    paid = {r.caxact for r in ledger.allocate_fifo(receipts, invoices, keep_zero=False).collect()}
+    assert paid == {2, 4}
