@@ -118,14 +118,15 @@ def _post_keys(percent: int) -> Callable:
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()  # a copy adds nothing; the ids of one task's documents fit its memory
         for rows in _each_set(batches):
-            keys, nodes = [np.empty(0, dtype=np.uint64)], [np.empty(0, dtype=np.int64)]
+            keys, nodes, sizes = [np.empty(0, dtype=np.uint64)], [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
             for (hashes,) in rows:
                 if (node := node_of(hashes)) not in seen:
                     seen.add(node)
                     keys.append(meeting_keys(hashes, percent))
                     nodes.append(np.full(len(keys[-1]), node))
-            yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes))],
-                                  names=["key", "node"])
+                    sizes.append(np.full(len(keys[-1]), len(hashes)))
+            yield pa.record_batch([pa.array(np.concatenate(keys).view(np.int64)), pa.array(np.concatenate(nodes)),
+                                   pa.array(np.concatenate(sizes))], names=["key", "node", "n"])
     return post
 
 
@@ -165,15 +166,23 @@ def _may_link(n_a, counts_a, n_b, counts_b, percent: int):
     return common * (100 + percent) >= percent * (n_a + n_b)
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes whose sets are similar enough: bounded by counts, then verified."""
-    points = sets.select("node", "n", "counts")
-    side = lambda df, s: df.select(*[F.col(c).alias(s if c == "node" else f"{c}_{s}") for c in df.columns])
-    near = (pairs.join(side(points, "a"), "a").join(side(points, "b"), "b")
+def _with_sides(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
+    """The pairs (a, b) of nodes with these columns of both sets, as ``column_a`` and ``column_b``."""
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
+    return pairs
+
+
+def _within_bound(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose counts allow a link."""
+    return (_with_sides(pairs, sets, "n", "counts")
             .filter(_may_link(F.col("n_a"), F.col("counts_a"), F.col("n_b"), F.col("counts_b"), percent))
             .select("a", "b"))
-    full = sets.select("node", "hashes")
-    return near.join(side(full, "a"), "a").join(side(full, "b"), "b").mapInArrow(_verify(percent), "a long, b long")
+
+
+def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose full sets are similar enough."""
+    return _with_sides(pairs, sets, "hashes").mapInArrow(_verify(percent), "a long, b long")
 
 
 def _bound(n_a: np.ndarray, counts_a: np.ndarray, n_b: np.ndarray, counts_b: np.ndarray, percent: int) -> np.ndarray:
@@ -238,18 +247,19 @@ def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | No
 
 
 def _unsettled(met: DataFrame, roots: DataFrame) -> DataFrame:
-    """Rows (key, node, root) of the keys whose nodes are in two or more components."""
+    """Rows (key, node, n, root) of the keys whose nodes are in two or more components."""
     key = Window.partitionBy("key")
     return (met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
             .withColumn("_low", F.min("root").over(key)).withColumn("_high", F.max("root").over(key))
-            .filter("_low < _high").select("key", "node", "root"))
+            .filter("_low < _high").select("key", "node", "n", "root"))
 
 
-def _first_pairs(open_rows: DataFrame, turn: int) -> DataFrame:
-    """Each node of a key with the key's first node in an order that differs by ``turn``."""
-    order = F.struct(F.xxhash64("node", F.lit(turn)), "node", "root")
+def _first_pairs(open_rows: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Each node of a key with the key's first node in an order that differs by ``turn``, if near in size."""
+    order = F.struct(F.xxhash64("node", F.lit(turn)), "node", "root", "n")
     first = F.min(order).over(Window.partitionBy("key"))
     return (open_rows.withColumn("_first", first).filter("_first.root != root")
+            .filter(100 * F.least("n", "_first.n") >= percent * F.greatest("n", "_first.n"))
             .select(F.least("node", "_first.node").alias("a"), F.greatest("node", "_first.node").alias("b")).distinct())
 
 
@@ -260,7 +270,7 @@ def _remaining_pairs(open_rows: DataFrame, sets: DataFrame, percent: int) -> Dat
     """
     cells = F.ceil(F.count("*").over(Window.partitionBy("key")) / CELL_NODES).cast("long")
     own = F.pmod(F.xxhash64("node"), F.col("_cells"))
-    return (open_rows.withColumn("_cells", cells).withColumn("_own", own)
+    return (open_rows.drop("n").withColumn("_cells", cells).withColumn("_own", own)
             .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_cells") - 1)))
             .select("key", F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"), "node", "root")
             .join(sets.select("node", "n", "counts"), "node")
@@ -291,9 +301,9 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     in_use = docs.filter("doc_id is not null and text is not null")
 
     key = Window.partitionBy("key")
-    met = store.write("met", in_use.select("text").mapInArrow(_post_keys(percent), "key long, node long")
+    met = store.write("met", in_use.select("text").mapInArrow(_post_keys(percent), "key long, node long, n long")
                       .withColumn("_first", F.min("node").over(key)).withColumn("_last", F.max("node").over(key))
-                      .filter("_first < _last").select("key", "node").distinct())
+                      .filter("_first < _last").select("key", "node", "n").distinct())
     nodes = met.select("node").distinct()
     holders = counted.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
     holders = store.write("holders", holders)
@@ -307,7 +317,8 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     turn = 0
     while True:
         open_rows = store.write(f"open-{turn}", _unsettled(met, roots))
-        links = store.write(f"links-{turn}", _links(_first_pairs(open_rows, turn), sets, percent))
+        links = store.write(f"links-{turn}", _links(
+            _within_bound(_first_pairs(open_rows, turn, percent), sets, percent), sets, percent))
         found = links.count()
         if found:
             roots = _joined(roots, links, store, f"first-{turn}")
