@@ -213,6 +213,9 @@ def test_whole_cash_flow_on_the_odd_tables(spark, odd_dir):
         if status == "02":
             assert file_id not in pending
     assert posted.outcomes.filter(F.col("file_id").isin(list(duplicates))).count() == 0
+    details = {r[0]: r[1] for r in store.read("posted_cash_details").groupBy("cadxact").agg(F.sum("cadamt_gl")).collect()}
+    paid = {r[0]: r[1] for r in posted.allocations.groupBy("caxact").agg(F.sum("allocated")).collect()}
+    assert paid and details == paid
     again = statements.post_statements(posted.payment_files, posted.payments, posted.invoices, posted.accounts,
                                        AS_OF, RunStore.fresh(spark, "test-second-post"))
     assert again.outcomes.count() == 0
