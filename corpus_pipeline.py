@@ -24,8 +24,8 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-equal ones."""
-    return jaccard.keep_one_per_group(docs)
+    """One document of each group of those that share four fifths of their runs of five words."""
+    return jaccard.keep_one_per_group(docs, percent=80, shingle=5)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -100,24 +100,27 @@ def group_counts(hashes: np.ndarray) -> np.ndarray:
     return np.diff(_cuts(hashes, GROUPS))
 
 
-def _each_set(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[list[tuple]]:
+def _each_set(batches: Iterator[pa.RecordBatch], shingle: int, *columns: str) -> Iterator[list[tuple]]:
     """Slices of the input as rows of the given columns and the text's shingle hashes."""
     for batch in batches:
         for part in slices(batch, "text"):
             yield list(zip(*(part.column(c).to_pylist() for c in columns),
-                           shingles(split_words(part.column("text"), _TABLE), SHINGLE)))
+                           shingles(split_words(part.column("text"), _TABLE), shingle)))
 
 
-def _count_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _each_set(batches, "doc_id"):
-        yield pa.record_batch([pa.array([r[0] for r in rows], pa.int64()), pa.array([len(r[1]) for r in rows], pa.int64()),
-                               pa.array([node_of(r[1]) for r in rows], pa.int64())], names=["doc_id", "n_shingles", "node"])
+def _count_sets(shingle: int) -> Callable:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _each_set(batches, shingle, "doc_id"):
+            yield pa.record_batch(
+                [pa.array([r[0] for r in rows], pa.int64()), pa.array([len(r[1]) for r in rows], pa.int64()),
+                 pa.array([node_of(r[1]) for r in rows], pa.int64())], names=["doc_id", "n_shingles", "node"])
+    return count
 
 
-def _post_keys(percent: int) -> Callable:
+def _post_keys(percent: int, shingle: int) -> Callable:
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = set()  # a copy adds nothing; the ids of one task's documents fit its memory
-        for rows in _each_set(batches):
+        for rows in _each_set(batches, shingle):
             keys, nodes, sizes = [np.empty(0, dtype=np.uint64)], [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)]
             for (hashes,) in rows:
                 if (node := node_of(hashes)) not in seen:
@@ -130,14 +133,16 @@ def _post_keys(percent: int) -> Callable:
     return post
 
 
-def _keep_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for rows in _each_set(batches, "node"):
-        rows = [r for r in rows if node_of(r[1]) == r[0]]  # another text may have the same doc_id
-        yield pa.record_batch(
-            [pa.array([r[0] for r in rows], pa.int64()), pa.array([len(r[1]) for r in rows], pa.int64()),
-             pa.array([group_counts(r[1]) for r in rows], pa.list_(pa.int64())),
-             pa.array([r[1].astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - HASH_BYTES:].tobytes() for r in rows],
-                      pa.binary())], names=["node", "n", "counts", "hashes"])
+def _keep_sets(shingle: int) -> Callable:
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _each_set(batches, shingle, "node"):
+            rows = [r for r in rows if node_of(r[1]) == r[0]]  # another text may have the same doc_id
+            yield pa.record_batch(
+                [pa.array([r[0] for r in rows], pa.int64()), pa.array([len(r[1]) for r in rows], pa.int64()),
+                 pa.array([group_counts(r[1]) for r in rows], pa.list_(pa.int64())),
+                 pa.array([r[1].astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - HASH_BYTES:].tobytes()
+                           for r in rows], pa.binary())], names=["node", "n", "counts", "hashes"])
+    return keep
 
 
 def _unpack(hashes: bytes) -> np.ndarray:
@@ -285,11 +290,11 @@ def _joined(roots: DataFrame, links: DataFrame, store: RunStore, name: str) -> D
     return connected_components(links.union(known), store, name)
 
 
-def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def link_documents(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
     """Group the rows of ``docs`` (doc_id, text) whose shingle sets overlap by ``percent`` or more.
 
-    A set holds the distinct four-word shingles of the whole text, A-Z in lower case; a
-    shorter text is one shingle.  Returns doc_id, ``n_shingles`` and ``component_id``, the
+    A set holds the distinct shingles of ``shingle`` words of the whole text, A-Z in lower
+    case; a shorter text is one shingle.  Returns doc_id, ``n_shingles`` and ``component_id``, the
     smallest doc_id reachable by links.  Null and empty texts have no shingles and are
     their own component.  Rows without a doc_id link nothing and have none.  Repeated
     rows are all returned; other columns are ignored.
@@ -297,11 +302,11 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     spark = docs.sparkSession
     store = RunStore.fresh(spark, "jaccard")
     docs = docs.select("doc_id", "text")
-    counted = store.write("documents", docs.mapInArrow(_count_sets, "doc_id long, n_shingles long, node long"))
+    counted = store.write("documents", docs.mapInArrow(_count_sets(shingle), "doc_id long, n_shingles long, node long"))
     in_use = docs.filter("doc_id is not null and text is not null")
 
     key = Window.partitionBy("key")
-    met = store.write("met", in_use.select("text").mapInArrow(_post_keys(percent), "key long, node long, n long")
+    met = store.write("met", in_use.select("text").mapInArrow(_post_keys(percent, shingle), "key long, node long, n long")
                       .withColumn("_first", F.min("node").over(key)).withColumn("_last", F.max("node").over(key))
                       .filter("_first < _last").select("key", "node", "n").distinct())
     nodes = met.select("node").distinct()
@@ -310,7 +315,7 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     if holders.count() <= BROADCAST_NODES:
         holders = F.broadcast(holders)
     sets = store.write("sets", in_use.join(holders, "doc_id").select("node", "text").mapInArrow(
-        _keep_sets, "node long, n long, counts array<long>, hashes binary").dropDuplicates(["node"]))
+        _keep_sets(shingle), "node long, n long, counts array<long>, hashes binary").dropDuplicates(["node"]))
 
     # Large groups join up through a few first nodes; only what stays apart is searched in full.
     roots = nodes.select("node", F.col("node").alias("root"))
@@ -339,9 +344,9 @@ def link_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), own).alias("component_id")))
 
 
-def keep_one_per_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+def keep_one_per_group(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
     """``docs`` with only the document of smallest doc_id of each group; rows without an id stay."""
-    first = link_documents(docs, percent).filter("doc_id = component_id").select("doc_id").distinct()
+    first = link_documents(docs, percent, shingle).filter("doc_id = component_id").select("doc_id").distinct()
     kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return kept.unionByName(docs.filter("doc_id is null"))
 

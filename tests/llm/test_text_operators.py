@@ -16,6 +16,7 @@ import pytest
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from paysettle.llm import (fingerprints, jaccard, licences, mixing, neighbours, packing, quality, token_scan, toxicity,
                            warc)
 from paysettle.sources.tables import read_table
@@ -194,6 +195,14 @@ def test_jaccard_groups_equal_brute_force(spark, docs, empty):
     assert jaccard.link_documents(empty).count() == 0
 
 
+def test_corpus_keeps_one_of_copies_with_scattered_edits(spark):
+    words = [f"w{i}" for i in range(200)]
+    edited = [f"x{i}" if i in (30, 70, 110, 150) else word for i, word in enumerate(words)]
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(edited))], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()] == [1]
+    assert jaccard.keep_one_per_group(docs).count() == 2  # 181 of 213 runs of four words
+
+
 def test_neighbours_reach_the_recall_of_brute_force(spark):
     rng = np.random.default_rng(2)
     points = rng.normal(size=(3000, 16))
