@@ -1,11 +1,14 @@
 """Mixing sources to target weights in equal-sized blocks of words.
 
-Documents are dealt to shards by a hash.  In each shard the blocks go to the sources one
-by one, always to the source with the highest quotient of its target and the odd number
-2 * blocks + 1 (Sainte-Laguë), which gives whole quotas without favouring large or small
-sources.  A quota is then taken from the source's documents in seeded order, starting at
-a seeded block and going round, so that at most two documents per shard and source are
-cut and no word is taken more than one time oftener than another.
+The blocks of the whole mix go to the sources one by one, always to the source with the
+highest quotient of its target and the odd number 2 * blocks + 1 (Sainte-Laguë), which
+gives whole quotas without favouring large or small sources.  A quota is then taken from
+all documents of the source in seeded order, starting at a seeded block and going round,
+so that at most two documents of a source are cut and no word is taken more than one time
+oftener than another.
+
+Documents are dealt to shards by a hash and placed in their shard; the sizes of the shards
+before it then give each shard its place among the words of a source.
 """
 
 from __future__ import annotations
@@ -13,7 +16,6 @@ from __future__ import annotations
 import heapq
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -54,21 +56,26 @@ def source_targets(sizes: dict[str | None, int], weights: Sequence[float] = WEIG
 
 def sainte_lague(wanted: Sequence[float], blocks: int) -> list[int]:
     """Deal ``blocks`` seats by highest quotients wanted / (2 * seats + 1); ties to the first."""
-    seats = [0] * len(wanted)
-    heap = [(-w, i) for i, w in enumerate(wanted) if w > 0]
+    # Seats above a quotient that is too high to deal all of them are dealt at once.
+    sure = max(0, blocks - len(wanted)) / (sum(wanted) or 1)
+    seats = [int(w * sure + 0.5) for w in wanted]
+    heap = [(-w / (2 * n + 1), i) for i, (w, n) in enumerate(zip(wanted, seats)) if w > 0]
     heapq.heapify(heap)
-    for _ in range(blocks if heap else 0):
+    for _ in range(blocks - sum(seats) if heap else 0):
         i = heap[0][1]
         seats[i] += 1
         heapq.heapreplace(heap, (-wanted[i] / (2 * seats[i] + 1), i))
     return seats
 
 
-def _shard_quotas(shard: pd.DataFrame) -> pd.DataFrame:
-    shard = shard.sort_values("source", na_position="last", ignore_index=True)
-    blocks = round(shard["wanted"].sum() / BLOCK_WORDS)
-    shard["quota"] = sainte_lague(shard["wanted"].tolist(), blocks)
-    return shard
+def source_quotas(sizes: dict[str | None, int], targets: dict[str | None, float]) -> dict[str | None, int]:
+    """Words to take from each source in whole blocks; one that is wanted ``MOST_COPIES`` times is taken whole."""
+    quotas = {s: MOST_COPIES * n for s, n in sizes.items()}
+    dealt = sorted((s for s in sizes if targets[s] < quotas[s]), key=lambda s: (s is None, s or ""))
+    wanted = [targets[s] for s in dealt]
+    for source, blocks in zip(dealt, sainte_lague(wanted, round(sum(wanted) / BLOCK_WORDS))):
+        quotas[source] = min(blocks * BLOCK_WORDS, quotas[source])
+    return quotas
 
 
 def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE,
@@ -77,7 +84,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
 
     Adds ``size`` (words of the text, 0 for null), ``source_size``, ``target`` (the
     source's), ``copies`` (how often the whole text is taken), ``parts`` (further taken
-    ranges of words, from and to) and ``taken`` (words in all).  Every row is kept;
+    ranges of words, from and to) and ``taken`` (words in all).  Every row is kept, and no
+    copy is taken of a text without words;
     repeated rows count each on their own and a null source is a source.  Columns of
     ``docs`` with one of these names are replaced.
 
@@ -90,31 +98,28 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     spark = docs.sparkSession
     per_source = sized.groupBy("source").agg(F.sum("size").alias("n"), F.count("*").alias("docs")).collect()
     shards = max(1, -(-sum(r.docs for r in per_source) // SHARD_DOCUMENTS))
-    targets = source_targets({r.source: r.n for r in per_source}, weights, share)
-    sources = spark.createDataFrame([(r.source, r.n, targets[r.source]) for r in per_source],
-                                    "source string, source_size long, target double")
+    sizes = {r.source: r.n for r in per_source}
+    targets = source_targets(sizes, weights, share)
+    quotas = source_quotas(sizes, targets)
+    sources = spark.createDataFrame(
+        [(s, n, targets[s], *divmod(quotas[s], max(n, 1))) for s, n in sizes.items()],
+        "_source string, source_size long, target double, _whole long, _rest long").withColumn(
+        "_from", BLOCK_WORDS * F.pmod(F.xxhash64("_source", F.lit(seed)), F.greatest(
+            F.lit(1), F.floor(F.col("source_size") / BLOCK_WORDS))))
     order = F.xxhash64("doc_id", "size", F.lit(seed))
     sized = sized.withColumn("_order", order).withColumn("_shard", F.pmod(F.col("_order"), F.lit(shards)))
 
-    in_shard = sized.groupBy("_shard", "source").agg(F.sum("size").alias("shard_size"))
-    known = F.broadcast(sources.withColumnRenamed("source", "_source"))
-    wanted = (in_shard.join(known, F.col("source").eqNullSafe(F.col("_source")))
-              .withColumn("wanted", F.when(F.col("source_size") > 0, F.col("target") * F.col("shard_size")
-                                           / F.col("source_size")).otherwise(0.0))
-              .select("_shard", "source", "shard_size", "source_size", "target", "wanted"))
-    quotas = (wanted.groupBy("_shard").applyInPandas(_shard_quotas, schema=f"{_ddl(wanted)}, quota long")
-              .withColumn("words", F.least(F.col("quota") * BLOCK_WORDS, MOST_COPIES * F.col("shard_size")))
-              .withColumn("_whole", F.when(F.col("shard_size") > 0, F.floor(F.col("words") / F.col("shard_size")))
-                          .otherwise(0))
-              .withColumn("_rest", F.col("words") - F.col("_whole") * F.col("shard_size"))
-              .withColumn("_from", BLOCK_WORDS * F.pmod(F.xxhash64("_shard", "source", F.lit(seed)), F.greatest(
-                  F.lit(1), F.floor(F.col("shard_size") / BLOCK_WORDS))))
-              .select(F.col("_shard").alias("_s"), F.col("source").alias("_source"), "shard_size", "source_size",
-                      "target", "_whole", "_rest", "_from"))
+    earlier = Window.partitionBy("source").orderBy("_shard").rowsBetween(Window.unboundedPreceding, -1)
+    places = (sized.groupBy("_shard", "source").agg(F.sum("size").alias("_n"))
+              .withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+              .join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("_source")))
+              .select(F.col("_shard").alias("_s"), "_source", "_before", "source_size", "target", "_whole", "_rest",
+                      "_from"))
 
     line = Window.partitionBy("_shard", "source").orderBy("_order", "doc_id", "size")
-    placed = sized.withColumn("_end", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)))
-    joined = placed.join(quotas, (F.col("_shard") == F.col("_s")) & F.col("source").eqNullSafe(F.col("_source")))
+    placed = sized.withColumn("_in_shard", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)))
+    joined = (placed.join(places, (F.col("_shard") == F.col("_s")) & F.col("source").eqNullSafe(F.col("_source")))
+              .withColumn("_end", F.col("_before") + F.col("_in_shard")))
     start = F.col("_end") - F.col("size")
     stop = F.col("_from") + F.col("_rest")
 
@@ -122,19 +127,15 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
         a = F.greatest(low, start) - start
         return F.struct(a.alias("from"), (F.least(high, F.col("_end")) - start).alias("to"))
 
-    ranges = F.array(overlap(F.col("_from"), F.least(stop, F.col("shard_size"))),
-                     overlap(F.lit(0), stop - F.col("shard_size")))
-    return (joined.withColumn("copies", F.col("_whole").cast("long"))
+    ranges = F.array(overlap(F.col("_from"), F.least(stop, F.col("source_size"))),
+                     overlap(F.lit(0), stop - F.col("source_size")))
+    return (joined.withColumn("copies", F.when(F.col("size") > 0, F.col("_whole")).otherwise(0).cast("long"))
             .withColumn("parts", F.filter(ranges, lambda r: r["to"] > r["from"]))
             .withColumn("taken", F.col("copies") * F.col("size") + F.aggregate(
                 "parts", F.lit(0).cast("long"), lambda total, r: total + r["to"] - r["from"]))
             .select(*docs.columns, "size", "source_size", "target", "copies", "parts", "taken"))
 
 
-def _ddl(df: DataFrame) -> str:
-    return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
-
-
 def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: a row of ``docs`` for every taken copy, and one for every taken part.
 

@@ -82,10 +82,22 @@ def test_mix_meets_targets_and_text_matches_plan(docs, empty):
     assert mixing.mix_sources(empty).count() == 0
 
 
+def test_rare_source_of_short_texts_meets_its_target_in_many_shards(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "SHARD_DOCUMENTS", 4)
+    rows = [(i, "one two three four five six seven eight nine ten" if i % 50 == 0 else "w " * 200,
+             "rare" if i % 50 == 0 else "ab"[i % 2]) for i in range(2000)]
+    plan = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert [r.taken for r in plan if r.source == "rare"] == [20] * 40
+    for source in "ab":
+        taken = [(r.taken, r.target) for r in plan if r.source == source]
+        assert abs(sum(n for n, _ in taken) - taken[0][1]) <= mixing.BLOCK_WORDS
+
+
 def test_source_targets_share_what_exceeds_twice_a_source():
     targets = mixing.source_targets({"a": 100, "b": 1000, None: 0})
     assert targets == {"a": 200.0, "b": pytest.approx(1450.0), None: 0.0}
     assert mixing.sainte_lague([53, 24, 23], 7) == [3, 2, 2]
+    assert mixing.sainte_lague([53, 24, 23], 7 * 10 ** 12)[0] == 371 * 10 ** 10
 
 
 def test_disguised_words_are_restored(docs):
