@@ -40,6 +40,10 @@ READINGS = {
 }
 FILLERS = " .-_*'"
 CHANGE_COST, DROP_COST = 1.0, 0.5  # natural logarithms, per character
+# Of a word that ends within a run of single characters. Letters alone do not tell words for
+# sure, so the run is read with cheap and with dear ends.
+BREAK_COSTS = (0.0, 1.0, 2.0)
+PUNCTUATION = ".,;:!?\"'()"  # around words
 
 _LETTERS = [b for b in range(256) if 65 <= b <= 90 or 97 <= b <= 122 or b >= 128]
 _LETTER_TABLE = byte_table(bytes(set(range(256)) - set(_LETTERS)), lower=True)
@@ -74,8 +78,12 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(word: str, letters: np.ndarray) -> str:
-    """The most likely plain letters behind a disguised word."""
+def restore(word: str, letters: np.ndarray, break_cost: float | None = None) -> str:
+    """The most likely plain letters behind a disguised word.
+
+    With a ``break_cost`` they may be several words, which the result separates by blanks;
+    each end of a word within the run costs so much.
+    """
     # Lattice: for each run of an equal character, its readings and their costs.
     runs: list[tuple[str, int]] = []
     for c in word:
@@ -92,6 +100,10 @@ def restore(word: str, letters: np.ndarray) -> str:
             readings += [(x * k, CHANGE_COST * n) for x in READINGS.get(c, "") for k in {1, min(n, 2)}]
             if c in FILLERS or not readings:
                 readings.append(("", DROP_COST))
+        if break_cost is not None:
+            if c.isalpha() and n > 1:  # one word ends with the letter that the next one begins with
+                readings.append((f"{c} {c}", break_cost + DROP_COST * (n - 2)))
+            readings += [(reading + " ", extra + break_cost) for reading, extra in readings if reading]
         following: dict[tuple[int, int], tuple[float, str]] = {}
         for (a, b), (cost, text) in best.items():
             for reading, extra in readings:
@@ -106,6 +118,16 @@ def restore(word: str, letters: np.ndarray) -> str:
     return min((cost - letters[a, b, 0], text) for (a, b), (cost, text) in best.items())[1]
 
 
+def hidden(word: str, letters: np.ndarray, spaced: bool) -> str:
+    """Words that may stand behind a disguised one, without those that it shows anyway."""
+    bare = word.strip(PUNCTUATION)
+    found = [restore(bare, letters)]
+    if spaced:
+        found += [x for cost in BREAK_COSTS for x in restore(bare, letters, cost).split()]
+    shown = [] if spaced else "".join(c if c.isalpha() else " " for c in word).split()
+    return " ".join(x for x in dict.fromkeys(found) if x not in shown)
+
+
 def disguised(words: Words) -> np.ndarray:
     """Numbers of blank-separated words that may hide another: a sign between letters, a letter
     three times in a row, or three or more single characters in a row (the first is returned)."""
@@ -140,7 +162,7 @@ class Reader:
     """Restores texts and hashes their words; one per task."""
 
     def __init__(self, letters: np.ndarray):
-        self.restore = lru_cache(maxsize=200_000)(lambda word: restore(word, letters))
+        self.hidden = lru_cache(maxsize=200_000)(lambda word, spaced: hidden(word, letters, spaced))
 
     def hidden_words(self, texts: pa.Array) -> tuple[np.ndarray, list[str]]:
         """Restored words of a slice of texts, and the text that each one is from."""
@@ -151,14 +173,15 @@ class Reader:
         raw, start, end = words.data, words.start, words.end
         for number, owner in zip(numbers.tolist(), owners.tolist()):
             stop = number + 1
-            if end[number] - start[number] == 1:
+            spaced = bool(end[number] - start[number] == 1)
+            if spaced:
                 last = words.first[owner + 1]
                 while stop < last and end[stop] - start[stop] == 1:
                     stop += 1
                 spelled = raw[start[number:stop]].tobytes()
             else:
                 spelled = raw[start[number]:end[number]].tobytes()
-            found.append(self.restore(spelled.decode(errors="replace").strip(".,;:!?\"'()")))
+            found.append(self.hidden(spelled.decode(errors="replace"), spaced))
         return owners, found
 
     def marks(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

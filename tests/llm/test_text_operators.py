@@ -12,6 +12,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
@@ -105,6 +106,9 @@ def test_disguised_words_are_restored(docs):
         [("you are an idiot and a loser said the idiot to the other loser",)] * 5, "text string"))
     for word in ("id10t", "i d i o t", "idiooot", "i.d.i.o.t", "1diot"):
         assert toxicity.restore(word, letters) == "idiot"
+    for text, insult in (("such a l o s e r", "loser"), ("an i d i o t", "idiot"),):
+        _, found = toxicity.Reader(letters).hidden_words(pa.array([text]))
+        assert insult in " ".join(found).split()
 
 
 def test_toxicity_finds_disguised_insults_in_held_out_texts(spark):
