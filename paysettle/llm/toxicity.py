@@ -52,6 +52,8 @@ _SYMBOL = np.zeros(256, dtype=np.int64)  # 1 to 26 for letters, 0 for what stand
 _SYMBOL[97:123] = _SYMBOL[65:91] = np.arange(1, 27)
 _SIGNS = np.zeros(256, dtype=bool)
 _SIGNS[[ord(c) for c in {*READINGS, *FILLERS} - {" "}]] = True
+_STAND_INS = np.zeros(256, dtype=bool)
+_STAND_INS[[ord(c) for c in READINGS]] = True
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[97:123] = True
 
@@ -82,7 +84,7 @@ def restore(word: str, letters: np.ndarray, break_cost: float | None = None) ->
     """The most likely plain letters behind a disguised word.
 
     With a ``break_cost`` they may be several words, which the result separates by blanks;
-    each end of a word within the run costs so much.
+    each end of a word within the run costs so much.  Signs behind the last letter may be no part of the word.
     """
     # Lattice: for each run of an equal character, its readings and their costs.
     runs: list[tuple[str, int]] = []
@@ -91,8 +93,9 @@ def restore(word: str, letters: np.ndarray, break_cost: float | None = None) ->
             runs[-1] = c, runs[-1][1] + 1
         else:
             runs.append((c, 1))
+    last = max((i for i, (c, _) in enumerate(runs) if c.isalpha()), default=len(runs))
     best = {(0, 0): (0.0, "")}
-    for c, n in runs:
+    for i, (c, n) in enumerate(runs):
         readings = []
         if c.isalpha():
             readings = [(c * k, DROP_COST * (n - k)) for k in ((n,) if n < 3 else (1, 2))]
@@ -100,6 +103,8 @@ def restore(word: str, letters: np.ndarray, break_cost: float | None = None) ->
             readings += [(x * k, CHANGE_COST * n) for x in READINGS.get(c, "") for k in {1, min(n, 2)}]
             if c in FILLERS or not readings:
                 readings.append(("", DROP_COST))
+            if i > last:
+                readings.append(("", 0.0))
         if break_cost is not None:
             if c.isalpha() and n > 1:  # one word ends with the letter that the next one begins with
                 readings.append((f"{c} {c}", break_cost + DROP_COST * (n - 2)))
@@ -124,13 +129,16 @@ def hidden(word: str, letters: np.ndarray, spaced: bool) -> str:
     found = [restore(bare, letters)]
     if spaced:
         found += [x for cost in BREAK_COSTS for x in restore(bare, letters, cost).split()]
+    elif (whole := word.lstrip(PUNCTUATION).rstrip(PUNCTUATION.translate({ord(c): None for c in READINGS}))) != bare:
+        found.append(restore(whole, letters))
     shown = [] if spaced else "".join(c if c.isalpha() else " " for c in word).split()
     return " ".join(x for x in dict.fromkeys(found) if x not in shown)
 
 
 def disguised(words: Words) -> np.ndarray:
-    """Numbers of blank-separated words that may hide another: a sign between letters, a letter
-    three times in a row, or three or more single characters in a row (the first is returned)."""
+    """Numbers of blank-separated words that may hide another: a sign between letters, one behind
+    a letter that may stand for another, a letter three times in a row, or three or more single
+    characters in a row (the first is returned)."""
     data, start, size = words.data, words.start, words.end - words.start
     if len(start) == 0:
         return start
@@ -141,6 +149,7 @@ def disguised(words: Words) -> np.ndarray:
     inner[1:-1] = sign[1:-1] & letter[2:] & (letter[:-2] | sign[:-2])
     inner[:-2] |= sign[:-2] & letter[1:-1] & letter[2:]
     inner[2:] |= letter[2:] & (data[2:] == data[1:-1]) & (data[1:-1] == data[:-2])
+    inner[1:] |= _STAND_INS[data[1:]] & letter[:-1]
     hits = np.searchsorted(start, np.flatnonzero(inner), side="right") - 1
     single = np.zeros(len(start) + 2, dtype=bool)
     single[1:-1] = (size == 1) & (letter[start] | sign[start])

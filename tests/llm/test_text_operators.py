@@ -106,9 +106,10 @@ def test_disguised_words_are_restored(docs):
         [("you are an idiot and a loser said the idiot to the other loser",)] * 5, "text string"))
     for word in ("id10t", "i d i o t", "idiooot", "i.d.i.o.t", "1diot"):
         assert toxicity.restore(word, letters) == "idiot"
-    for text, insult in (("such a l o s e r", "loser"), ("an i d i o t", "idiot"),):
+    for text, insult in (("such a l o s e r", "loser"), ("an i d i o t", "idiot"), ("an idio7", "idiot"),
+                         ("an idio+.", "idiot"), ("an idiot! said", None)):
         _, found = toxicity.Reader(letters).hidden_words(pa.array([text]))
-        assert insult in " ".join(found).split()
+        assert insult in " ".join(found).split() if insult else "idiot" not in found
 
 
 def test_toxicity_finds_disguised_insults_in_held_out_texts(spark):
