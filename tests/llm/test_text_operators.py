@@ -181,16 +181,16 @@ def test_fingerprints_follow_edits_and_merge(docs, empty):
     assert fingerprints.distinct_shingles(fingerprints.decode(merged.fingerprint)) == 3
 
 
-def brute_components(rows):
+def brute_components(rows, percent=85, size=4):
     sets = {}
     for i, text in rows:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-        sets[i] = {tuple(words[k:k + 4]) for k in range(max(1, len(words) - 3))} if words else set()
+        sets[i] = {tuple(words[k:k + size]) for k in range(max(1, len(words) - size + 1))} if words else set()
     root = {i: i for i in sets}
     for a in sorted(sets):
         for b in sorted(sets):
             shared = len(sets[a] & sets[b])
-            if a < b and sets[a] and sets[b] and 100 * shared >= 85 * len(sets[a] | sets[b]):
+            if a < b and sets[a] and sets[b] and 100 * shared >= percent * len(sets[a] | sets[b]):
                 low, high = sorted((root[a], root[b]))
                 root = {i: low if r == high else r for i, r in root.items()}
     return {i: (len(sets[i]), root[i]) for i in sets}
@@ -207,6 +207,8 @@ def test_jaccard_groups_equal_brute_force(spark, docs, empty):
         rows.append((i, " ".join(words[:rng.integers(100, 121)])))
     got = {r[0]: tuple(r)[1:] for r in jaccard.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == brute_components(rows)
+    longer = jaccard.link_documents(spark.createDataFrame(rows, "doc_id long, text string"), percent=80, shingle=5)
+    assert {r[0]: tuple(r)[1:] for r in longer.collect()} == brute_components(rows, 80, 5)
     assert jaccard.link_documents(docs).count() == len(ROWS)
     assert sorted(r.doc_id or 0 for r in jaccard.keep_one_per_group(docs).collect()) == [0, 1, 2, 3, 4, 6]
     assert jaccard.link_documents(empty).count() == 0
