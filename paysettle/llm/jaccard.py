@@ -1,18 +1,19 @@
 """Exact Jaccard join of documents on word n-grams, and the groups that its links form.
 
 The shingles of a document are hashed into groups.  The group counts are a point: two
-documents share at most the sum of the smaller counts, and two boxes of points at most
-the sum of the smaller upper corners.  This bound prunes a tree whose leaves are the
-boxes; what survives is verified on the full shingle sets.
-
-A bound on counts alone cannot keep apart long unrelated texts, so pairs first have to
-meet in a leaf: a set that differs from another in at most d shingles has, among more
-than d hash ranges, one with exactly the same content.  Each range's content is a key,
-and only documents with a key in common are compared.  No link is lost this way.
-
-Equal sets are one node throughout, so copies are never paired.  Within a key, nodes are
-compared with one node first, in turns, which joins large groups at little cost; nodes
-that are still in different components then meet in the tree.
+documents share at most the sum of the smaller counts, and a document shares with any in a
+box of points at most the sum of the smaller of its counts and the box's upper corner.
+This bound prunes a tree whose leaves are boxes; what survives is verified on the full
+shingle sets.
+
+A tree over unrelated documents would be searched in vain, so documents are first gathered
+into families.  A set that differs from another in at most d shingles has, among more than
+d hash ranges, one with exactly the same content.  Each range's content is a key; sets that
+are joined by keys are one family, and every link lies within one.  A family has one tree,
+and each of its sets travels there once.
+
+Equal sets are one node throughout, so copies are never paired.  The search follows links
+from set to set and returns one link less than a group has members.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paysettle.llm import runs
 from paysettle.llm.components import connected_components
 from paysettle.llm.words import WHITE_SPACE, byte_table, mix, shingles, slices, split_words
 from paysettle.sources.store import RunStore
@@ -31,13 +33,13 @@ from paysettle.sources.tables import read_table
 
 SHINGLE = 4
 PERCENT = 85
-GROUPS = 64
 CLASS_RATIO = 1.6
 # Node ids sent to every task at once, 16 bytes each; a larger table is joined by shuffle.
 BROADCAST_NODES = 1_000_000
-HASH_BYTES = 5
 LEAF = 32
-CELL_NODES = 8192
+# Shingle sets that one task searches at once; a larger family is dealt to several parts.
+PART_BYTES = 1 << 26
+LANDMARKS = 64
 _TABLE = byte_table(WHITE_SPACE, lower=True)
 
 
@@ -95,11 +97,6 @@ def _cuts(hashes: np.ndarray, ranges: int) -> np.ndarray:
     return np.concatenate([[0], np.searchsorted(hashes, inner), [len(hashes)]])
 
 
-def group_counts(hashes: np.ndarray) -> np.ndarray:
-    """The point of a shingle set: its number of shingles in each hash group."""
-    return np.diff(_cuts(hashes, GROUPS))
-
-
 def _each_set(batches: Iterator[pa.RecordBatch], shingle: int, *columns: str) -> Iterator[list[tuple]]:
     """Slices of the input as rows of the given columns and the text's shingle hashes."""
     for batch in batches:
@@ -135,159 +132,122 @@ def _post_keys(percent: int, shingle: int) -> Callable:
 
 def _keep_sets(shingle: int) -> Callable:
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _each_set(batches, shingle, "node"):
-            rows = [r for r in rows if node_of(r[1]) == r[0]]  # another text may have the same doc_id
-            yield pa.record_batch(
-                [pa.array([r[0] for r in rows], pa.int64()), pa.array([len(r[1]) for r in rows], pa.int64()),
-                 pa.array([group_counts(r[1]) for r in rows], pa.list_(pa.int64())),
-                 pa.array([r[1].astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - HASH_BYTES:].tobytes()
-                           for r in rows], pa.binary())], names=["node", "n", "counts", "hashes"])
+        for rows in _each_set(batches, shingle, "node", "family"):
+            rows = [r for r in rows if node_of(r[2]) == r[0]]  # another text may have the same doc_id
+            yield pa.record_batch([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.int64()),
+                                   pa.array([r[2].tobytes() for r in rows], pa.binary())], names=["node", "family", "hashes"])
     return keep
 
 
-def _unpack(hashes: bytes) -> np.ndarray:
-    wide = np.zeros((len(hashes) // HASH_BYTES, 8), dtype=np.uint8)
-    wide[:, :HASH_BYTES] = np.frombuffer(hashes, dtype=np.uint8).reshape(-1, HASH_BYTES)
-    return wide.view("<u8").ravel()
+def _neighbours(percent: int) -> Callable:
+    """Each set of a key with the next larger one, if they are near enough in size to be linked."""
 
-
-def _verify(percent: int) -> Callable:
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.empty((3, 0), dtype=np.int64)
         for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("hashes_a"), batch.column("hashes_b")):
-                a, b = _unpack(left.as_py()), _unpack(right.as_py())
-                both = np.concatenate([a, b])
-                both.sort(kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-    return verify
-
-
-def _may_link(n_a, counts_a, n_b, counts_b, percent: int):
-    """Whether the counts allow enough common shingles; for boxes, least sizes and upper corners."""
-    common = F.aggregate(F.zip_with(counts_a, counts_b, lambda x, y: F.least(x, y)), F.lit(0).cast("long"), lambda s, x: s + x)
-    return common * (100 + percent) >= percent * (n_a + n_b)
-
-
-def _with_sides(pairs: DataFrame, sets: DataFrame, *columns: str) -> DataFrame:
-    """The pairs (a, b) of nodes with these columns of both sets, as ``column_a`` and ``column_b``."""
-    for side in ("a", "b"):
-        pairs = pairs.join(sets.select(F.col("node").alias(side), *[F.col(c).alias(f"{c}_{side}") for c in columns]), side)
-    return pairs
-
-
-def _within_bound(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose counts allow a link."""
-    return (_with_sides(pairs, sets, "n", "counts")
-            .filter(_may_link(F.col("n_a"), F.col("counts_a"), F.col("n_b"), F.col("counts_b"), percent))
-            .select("a", "b"))
-
-
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    return _with_sides(pairs, sets, "hashes").mapInArrow(_verify(percent), "a long, b long")
-
-
-def _bound(n_a: np.ndarray, counts_a: np.ndarray, n_b: np.ndarray, counts_b: np.ndarray, percent: int) -> np.ndarray:
-    """For every a and b, points or boxes, whether their counts allow enough common shingles."""
-    common = np.minimum(counts_a[:, None, :], counts_b[None, :, :]).sum(axis=2, dtype=np.int64)
-    return common * (100 + percent) >= percent * (n_a[:, None] + n_b[None, :])
-
-
-def _search_tree(nodes: np.ndarray, roots: np.ndarray, n: np.ndarray, counts: np.ndarray, percent: int) -> np.ndarray:
-    """Pairs of nodes of different components that may be linked, by a tree of count vectors.
-
-    Leaves hold ``LEAF`` points close in size; a leaf's box has the least size and the
-    largest count of each group.
-    """
-    order = np.argsort(n, kind="stable")
-    nodes, roots, n = nodes[order], roots[order], n[order]
-    counts = counts[order].astype(np.uint16 if counts.max() < 1 << 16 else np.int64)
-    leaves = np.arange(0, len(nodes), LEAF)
-    low, corner = n[leaves], np.maximum.reduceat(counts, leaves, axis=0)
-    out = [np.empty((0, 2), dtype=np.int64)]
-    for i, start in enumerate(leaves.tolist()):
-        own = slice(start, start + LEAF)
-        last = np.searchsorted(low, 100 * n[own][-1] // percent, side="right")
-        near = i + np.flatnonzero(_bound(low[i:i + 1], corner[i:i + 1], low[i:last], corner[i:last], percent)[0])
-        others = (leaves[near][:, None] + np.arange(LEAF)).ravel()
-        others = others[others < len(nodes)]
-        x, y = np.nonzero(_bound(n[own], counts[own], n[others], counts[others], percent)
-                          & (roots[own][:, None] != roots[others][None, :]))
-        out.append(np.column_stack([nodes[own][x], nodes[others][y]]))
-    return np.sort(np.concatenate(out), axis=1)
-
-
-def _search_keys(percent: int) -> Callable:
-    """Search the tree of each cell of each key; the rows of a cell come one after the other."""
-
+            rows = np.concatenate([last, [batch.column(c).to_numpy() for c in ("key", "n", "node")]], axis=1)
+            (key, n, node), last = rows, rows[:, -1:]
+            near = (key[1:] == key[:-1]) & (node[1:] != node[:-1]) & (100 * n[:-1] >= percent * n[1:])
+            found = np.unique(np.sort([node[:-1][near], node[1:][near]], axis=0), axis=1)
+            yield pa.record_batch([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
+    return pair
+
+
+class CountTree:
+    """Shingle sets as points of group counts, in leaves of sets close in size."""
+
+    def __init__(self, sets: list[np.ndarray], percent: int):
+        self.percent = percent
+        self.sets = sets
+        self.n = np.array([len(s) for s in sets])
+        bits = min(12, max(6, int(self.n.mean()).bit_length()))  # about as many groups as shingles
+        most = np.uint8 if self.n.max() < 1 << 8 else np.uint16 if self.n.max() < 1 << 16 else np.int64
+        self.counts = np.array([np.bincount((s >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(most)
+                                for s in sets])
+        leaves = np.arange(0, len(sets), LEAF)
+        self.least, self.corner = self.n[leaves], np.maximum.reduceat(self.counts, leaves, axis=0)
+
+    def _may_link(self, i: int, n: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        common = np.minimum(self.counts[i], counts).sum(axis=1, dtype=np.int64)
+        return common * (100 + self.percent) >= self.percent * (self.n[i] + n)
+
+    def linked(self, i: int, open_points: np.ndarray) -> np.ndarray:
+        """Which of the open points, a mask, are linked with point ``i``."""
+        points = np.flatnonzero(open_points)
+        if len(points) > LEAF:
+            leaves = np.unique(points // LEAF)
+            leaves = leaves[self._may_link(i, self.least[leaves], self.corner[leaves])]
+            points = points[np.isin(points // LEAF, leaves)]
+        points = points[self._may_link(i, self.n[points], self.counts[points])]
+        if not len(points):
+            return points
+        others, own = np.concatenate([self.sets[p] for p in points]), self.sets[i]
+        found = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
+        shared = np.add.reduceat(found, np.cumsum(self.n[points]) - self.n[points], dtype=np.int64)
+        return points[100 * shared >= self.percent * (self.n[i] + self.n[points] - shared)]
+
+
+def spanning_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+    """Links that hold together each group of linked sets, one less than its members."""
+    order = np.argsort([len(s) for s in sets], kind="stable")
+    nodes, tree = nodes[order], CountTree([sets[i] for i in order], percent)
+    links, is_open = [], np.ones(len(nodes), dtype=bool)
+    for start in range(len(nodes)):
+        reached = [start] if is_open[start] else []
+        is_open[start] = False
+        while reached:
+            i = reached.pop()
+            near = tree.linked(i, is_open)
+            is_open[near] = False
+            links += [(nodes[i], nodes[j]) for j in near]
+            reached += near.tolist()
+    return links
+
+
+def _search_parts(percent: int) -> Callable:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        none, waiting = np.empty((0, 2), dtype=np.int64), None
-        for batch in _with_end(batches):
-            if batch is not None:
-                table = pa.Table.from_batches([batch] if waiting is None else [waiting, batch]).combine_chunks()
-                waiting = table.to_batches()[0]
-            if waiting is None:
-                return
-            cells = np.column_stack([waiting.column(c).to_numpy() for c in ("key", "low", "high")])
-            starts = np.flatnonzero(np.concatenate([[True], (cells[1:] != cells[:-1]).any(axis=1)]))
-            ends = np.append(starts[1:], len(cells))
-            if batch is not None:  # the last cell may go on in the next batch
-                starts, ends = starts[:-1], ends[:-1]
-            nodes, roots, n = (waiting.column(c).to_numpy() for c in ("node", "root", "n"))
-            counts = waiting.column("counts").flatten().to_numpy().reshape(-1, GROUPS)
-            found = [_search_tree(nodes[a:b], roots[a:b], n[a:b], counts[a:b], percent)
-                     for a, b in zip(starts, ends) if b - a > 1]
-            pairs = np.unique(np.concatenate(found), axis=0) if found else none
-            yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
-            waiting = waiting.slice(ends[-1]) if len(ends) else waiting
+        for _, rows in runs.whole(batches, "family", "part"):
+            nodes, first = np.unique(rows["node"], return_index=True)
+            links = spanning_links(nodes, [np.frombuffer(rows["hashes"][i], dtype="<u8") for i in first], percent)
+            a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
+            yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
     return search
 
 
-def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from (batch for batch in batches if batch.num_rows)
-    yield None
-
+def _links(sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) within each part of each family."""
+    return (sets.select("family", "part", "node", "hashes").repartition("family", "part")
+            .sortWithinPartitions("family", "part").mapInArrow(_search_parts(percent), "a long, b long"))
 
-def _unsettled(met: DataFrame, roots: DataFrame) -> DataFrame:
-    """Rows (key, node, n, root) of the keys whose nodes are in two or more components."""
-    key = Window.partitionBy("key")
-    return (met.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-            .withColumn("_low", F.min("root").over(key)).withColumn("_high", F.max("root").over(key))
-            .filter("_low < _high").select("key", "node", "n", "root"))
 
+def _links_of_large_families(sets: DataFrame, percent: int, store: RunStore) -> DataFrame:
+    """Links of the families (family, parts, node, n, hashes) that are too large for one task.
 
-def _first_pairs(open_rows: DataFrame, turn: int, percent: int) -> DataFrame:
-    """Each node of a key with the key's first node in an order that differs by ``turn``, if near in size."""
-    order = F.struct(F.xxhash64("node", F.lit(turn)), "node", "root", "n")
-    first = F.min(order).over(Window.partitionBy("key"))
-    return (open_rows.withColumn("_first", first).filter("_first.root != root")
-            .filter(100 * F.least("n", "_first.n") >= percent * F.greatest("n", "_first.n"))
-            .select(F.least("node", "_first.node").alias("a"), F.greatest("node", "_first.node").alias("b")).distinct())
-
-
-def _remaining_pairs(open_rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """All pairs of nodes that share a key, but no component, and may be linked by their counts.
-
-    The nodes of a very common key are dealt to cells, and each pair of cells is searched.
+    The sets are dealt to parts, and some landmarks of the family are in every part, so that a
+    large group of near copies joins up at once.  Only sets outside the family's largest group
+    then visit all parts.
     """
-    cells = F.ceil(F.count("*").over(Window.partitionBy("key")) / CELL_NODES).cast("long")
-    own = F.pmod(F.xxhash64("node"), F.col("_cells"))
-    return (open_rows.drop("n").withColumn("_cells", cells).withColumn("_own", own)
-            .withColumn("_other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_cells") - 1)))
-            .select("key", F.least("_own", "_other").alias("low"), F.greatest("_own", "_other").alias("high"), "node", "root")
-            .join(sets.select("node", "n", "counts"), "node")
-            .repartition("key", "low", "high").sortWithinPartitions("key", "low", "high")
-            .select("key", "low", "high", "node", "root", "n", "counts")
-            .mapInArrow(_search_keys(percent), "a long, b long").distinct())
-
-
-def _joined(roots: DataFrame, links: DataFrame, store: RunStore, name: str) -> DataFrame:
-    """``roots`` after joining the components that ``links`` connect."""
-    known = roots.filter("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
-    return connected_components(links.union(known), store, name)
+    def own(parts: str, turn: int) -> Column:
+        return F.pmod(F.xxhash64("node", F.lit(turn)), F.col(parts))
+
+    def every(parts: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(parts) - 1))
+
+    is_landmark = F.pmod(F.xxhash64("node", F.lit(2)), F.ceil(F.col("members") / LANDMARKS)) == 0
+    first = store.write("links-dealt", _links(sets.withColumn("part", own("parts", 0)).union(
+        sets.filter(is_landmark).withColumn("part", every("parts"))), percent))
+    groups = (sets.drop("hashes").join(connected_components(first, store, "dealt"), "node", "left")
+              .withColumn("root", F.coalesce("root", "node")))
+    largest = (groups.groupBy("family", "root").agg(F.count("*").alias("size")).groupBy("family")
+               .agg(F.max(F.struct("size", "root")).alias("largest")))
+    outside = store.write("outside", groups.join(largest, "family").filter("root != largest.root").select("family", "node", "n"))
+    visits = outside.groupBy("family").agg(F.ceil(F.sum("n") * 8 / PART_BYTES).alias("turns"))
+    sets = sets.join(visits, "family")
+    # A part number names both a part of all sets and a part of the visitors.
+    staying = sets.withColumn("visit", every("turns")).withColumn("part", own("parts", 0) * F.col("turns") + F.col("visit"))
+    visiting = (sets.join(outside.select("node"), "node", "left_semi").select(*sets.columns)
+                .withColumn("visit", every("parts")).withColumn("part", F.col("visit") * F.col("turns") + own("turns", 1)))
+    return first.union(_links(staying.union(visiting), percent))
 
 
 def link_documents(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
@@ -305,35 +265,28 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, shingle: int = SHING
     counted = store.write("documents", docs.mapInArrow(_count_sets(shingle), "doc_id long, n_shingles long, node long"))
     in_use = docs.filter("doc_id is not null and text is not null")
 
-    key = Window.partitionBy("key")
-    met = store.write("met", in_use.select("text").mapInArrow(_post_keys(percent, shingle), "key long, node long, n long")
-                      .withColumn("_first", F.min("node").over(key)).withColumn("_last", F.max("node").over(key))
-                      .filter("_first < _last").select("key", "node", "n").distinct())
-    nodes = met.select("node").distinct()
-    holders = counted.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    holders = store.write("holders", holders)
-    if holders.count() <= BROADCAST_NODES:
-        holders = F.broadcast(holders)
-    sets = store.write("sets", in_use.join(holders, "doc_id").select("node", "text").mapInArrow(
-        _keep_sets(shingle), "node long, n long, counts array<long>, hashes binary").dropDuplicates(["node"]))
-
-    # Large groups join up through a few first nodes; only what stays apart is searched in full.
-    roots = nodes.select("node", F.col("node").alias("root"))
-    turn = 0
-    while True:
-        open_rows = store.write(f"open-{turn}", _unsettled(met, roots))
-        links = store.write(f"links-{turn}", _links(
-            _within_bound(_first_pairs(open_rows, turn, percent), sets, percent), sets, percent))
-        found = links.count()
-        if found:
-            roots = _joined(roots, links, store, f"first-{turn}")
-        turn += 1
-        if found * 100 <= sets.count():
-            break
-    open_rows = store.write("open-rest", _unsettled(met, roots))
-    links = store.write("links-rest", _links(_remaining_pairs(open_rows, sets, percent), sets, percent))
-    if not links.isEmpty():
-        roots = _joined(roots, links, store, "rest")
+    keys = in_use.select("text").mapInArrow(_post_keys(percent, shingle), "key long, node long, n long")
+    neighbours = (keys.repartition("key").sortWithinPartitions("key", "n", "node")
+                  .mapInArrow(_neighbours(percent), "a long, b long").distinct())
+    families = connected_components(neighbours, store, "families").withColumnRenamed("root", "family")
+    holders = (counted.filter("doc_id is not null").groupBy("node")
+               .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).join(families, "node"))
+    size = holders.groupBy("family").agg(F.ceil(F.sum("n") * 8 / PART_BYTES).alias("parts"), F.count("*").alias("members"))
+    holders = store.write("holders", holders.join(size, "family"))
+
+    def sets_of(nodes: DataFrame) -> DataFrame:
+        nodes = nodes.select("doc_id", "node", "family")
+        return in_use.join(F.broadcast(nodes) if few else nodes, "doc_id").select("node", "family", "text").mapInArrow(
+            _keep_sets(shingle), "node long, family long, hashes binary")
+
+    few = holders.count() <= BROADCAST_NODES
+    links = _links(sets_of(holders.filter("parts = 1")).withColumn("part", F.lit(0)), percent)
+    large = holders.filter("parts > 1").drop("doc_id")
+    if not large.isEmpty():
+        sets = store.write("large-sets", sets_of(holders.filter("parts > 1")).dropDuplicates(["node"])
+                           .join(large.drop("family"), "node"))
+        links = links.union(_links_of_large_families(sets, percent, store))
+    roots = connected_components(links, store, "groups")
 
     smallest = (counted.filter("n_shingles > 0").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
                 .join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
@@ -345,10 +298,15 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, shingle: int = SHING
 
 
 def keep_one_per_group(docs: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE) -> DataFrame:
-    """``docs`` with only the document of smallest doc_id of each group; rows without an id stay."""
-    first = link_documents(docs, percent, shingle).filter("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return kept.unionByName(docs.filter("doc_id is null"))
+    """``docs`` with only the document of smallest doc_id of each group; rows without an id stay.
+
+    Of repeated rows one stays.  Different texts under one doc_id stay if any of them would.
+    """
+    first = (link_documents(docs, percent, shingle).filter("doc_id is not null").groupBy("doc_id")
+             .agg(F.bool_or(F.col("doc_id") == F.col("component_id")).alias("stays"), (F.count("*") > 1).alias("repeated"))
+             .filter("stays"))
+    once, repeated = (docs.join(first.filter(rows).select("doc_id"), "doc_id", "left_semi") for rows in ("not repeated", "repeated"))
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "text"])).unionByName(docs.filter("doc_id is null"))
 
 
 def run_link_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -77,13 +77,17 @@ def letter_counts(words: np.ndarray) -> np.ndarray:
     letters = _COLUMN[np.frombuffer("".join(words).encode("latin-1"), dtype=np.uint8)]
     place = np.repeat(np.arange(len(words)), lengths) * len(LETTERS) + letters
     counts = np.bincount(place, minlength=len(words) * len(LETTERS)).reshape(len(words), -1)
-    return counts.astype(np.float32 if lengths.max(initial=0) < 4000 else np.float64)
+    return counts.astype(np.float32 if lengths.max(initial=0) < 2000 else np.float64)
 
 
 def close_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Positions of rows of ``a`` and ``b`` at a squared distance of at most two."""
-    distances = (a * a).sum(axis=1)[:, None] + (b * b).sum(axis=1)[None, :] - 2 * (a @ b.T)
-    return np.nonzero(distances <= 2)
+    used = b.any(axis=0)
+    one = np.ones((max(len(a), len(b)), 1), dtype=a.dtype)
+    # Two more columns carry the squares, so that the product is the distance itself.
+    left = np.hstack([a[:, used], (a * a).sum(axis=1, keepdims=True), one[:len(a)]])
+    right = np.hstack([-2 * b[:, used], one[:len(b)], (b * b).sum(axis=1, keepdims=True)])
+    return np.nonzero(left @ right.T <= 2)
 
 
 def one_edit(a: str, b: str) -> bool:

@@ -246,3 +246,18 @@ def test_licences_are_found_by_name_and_by_wording(docs, empty):
     assert got[0] == (1, 7, 2, 2, 5, "apache,mit", "apache,mit")
     assert got[1][2:] == (0, None, None, "", "bsd") and got[2] == (3, 0, 0, None, None, "", "")
     assert licences.scan_licences(empty).count() == 0
+
+
+def test_a_family_larger_than_a_task_has_the_same_groups(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = []
+    for i in range(120):  # one large group, and texts around it that share much but are not linked
+        words = [f"w{x}" for x in range(120)]
+        for place in rng.integers(0, 120, 2 if i % 3 else 9):
+            words[place] = f"x{rng.integers(0, 50)}"
+        rows.append((i, " ".join(words)))
+    monkeypatch.setattr(jaccard, "PART_BYTES", 8000)
+    monkeypatch.setattr(jaccard, "LANDMARKS", 2)
+    got = jaccard.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r[0]: tuple(r)[1:] for r in got} == brute_components(rows)
+    assert len({r.component_id for r in got}) > 5
