@@ -2,8 +2,7 @@
 
 Each landed file is one row until it is split into lines, so decoding, splitting and
 classifying run in the scan stage.  Only narrow rows move after that: header lines
-(few) and cut detail fields.  Details find their header through a per-file array of
-header positions, which avoids shuffling every line of a file to one place.
+(few) and cut detail fields.
 """
 
 from __future__ import annotations
@@ -14,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paysettle.functions.money import as_timestamp
-from paysettle.functions.sequences import number_rows
+from paysettle.functions.sequences import LINE_BLOCK, carry_forward, number_rows
 from paysettle.functions.text import (char_at, decode_cp866, field, fixed_text,
                                       is_bad_amount, is_bad_integer, parse_amount, parse_integer,
                                       path_name, split_lines)
@@ -193,17 +192,14 @@ def assign_file_ids(headers: DataFrame, existing: DataFrame | None = None,
 def link_payments_to_files(payments: DataFrame, headers: DataFrame) -> DataFrame:
     """Each detail takes the id of the nearest header at or above it in its file, else 0.
 
-    The headers of a file are gathered into one small sorted array, joined to the
-    details on the path; the nearest one is found by scanning that array.
+    Header ids are carried down the lines of a file in blocks, so neither many headers nor a
+    very long file gathers in one task.
     """
-    per_file = (headers.groupBy("path")
-                .agg(F.array_sort(F.collect_list(F.struct("line_no", "file_id"))).alias("_heads")))
-    nearest = F.aggregate(
-        F.col("_heads"), F.lit(0).cast("bigint"),
-        lambda acc, h: F.when(h["line_no"] <= F.col("line_no"), h["file_id"]).otherwise(acc))
-    return (payments.join(per_file, "path", "left")
-            .withColumn("file_id", F.coalesce(nearest, F.lit(0)).cast("bigint"))
-            .drop("_heads"))
+    heads = headers.select("path", "line_no", F.col("file_id").cast("bigint").alias("file_id"))
+    lines = (payments.drop("file_id").withColumn("_is_payment", F.lit(True))
+             .unionByName(heads, allowMissingColumns=True).withColumn("_lines", F.floor(F.col("line_no") / LINE_BLOCK)))
+    return (carry_forward(lines, ["path"], "line_no", "_lines", ["file_id"]).filter("_is_payment")
+            .withColumn("file_id", F.coalesce("file_id", F.lit(0)).cast("bigint")).drop("_is_payment", "_lines"))
 
 
 def header_rejections(headers: DataFrame) -> DataFrame:
@@ -216,8 +212,8 @@ def quarantine_bad_payments(linked: DataFrame, headers: DataFrame) -> DataFrame:
 
     Rules in order: conversion, not_null, length, foreign_key (no header or a rejected
     one), primary_key (an earlier line of the same file id and line number passed all
-    the rules before).  The key check ranks rows of one (file_id, line_num): a file's
-    repeated line numbers, never a hot group.
+    the rules before).  The key check ranks rows of one (file_id, line_num) that passed the
+    earlier rules; other rows, which may share file id 0, are spread out.
     """
     good_heads = header_rejections(headers).filter(F.col("reason").isNull()).select("file_id") \
         .withColumn("_head_ok", F.lit(True))
@@ -226,7 +222,8 @@ def quarantine_bad_payments(linked: DataFrame, headers: DataFrame) -> DataFrame:
            .when((F.length("custcode") > MAX_CUSTCODE) | (F.length("phone_number") > MAX_PHONE), F.lit("length"))
            .when((F.col("file_id") == 0) | F.col("_head_ok").isNull(), F.lit("foreign_key")))
     checked = linked.join(good_heads, "file_id", "left").withColumn("_pre", pre)
-    rank = F.row_number().over(Window.partitionBy("file_id", "line_num", "_pre").orderBy("line_no"))
+    apart = F.when(F.col("_pre").isNotNull(), F.xxhash64("path", "line_no"))
+    rank = F.row_number().over(Window.partitionBy("file_id", "line_num", apart).orderBy("line_no"))
     return (checked.withColumn("_rank", F.when(F.col("_pre").isNull(), rank))
             .withColumn("reason", F.when(F.col("_pre").isNotNull(), F.col("_pre"))
                         .when(F.col("_rank") > 1, F.lit("primary_key")))

@@ -179,7 +179,10 @@ def book_advances(receipts: DataFrame, allocations: DataFrame, as_of: str,
 
 def build_cash_details(allocations: DataFrame, advances: DataFrame | None, receipts: DataFrame,
                        invoices: DataFrame, currency: DataFrame, as_of: str) -> DataFrame:
-    """The 26-column detail rows of each receipt: one per allocation and one per advance, if any."""
+    """The 26-column detail rows of each receipt: one per allocation and one per advance, if any.
+
+    Without exactly one ledger currency there are none.
+    """
     inv = invoices.select("ohxact", "ohglar")
     alloc = (allocations.join(inv, "ohxact")
              .select("caxact", F.col("ohxact").alias("cadoxact"), F.col("ohglar").alias("cadglar"),
@@ -190,11 +193,12 @@ def build_cash_details(allocations: DataFrame, advances: DataFrame | None, recei
             "caxact", F.col("ohxact").alias("cadoxact"), F.lit(ADVANCE_ACCOUNT).alias("cadglar"),
             (-F.col("ohopnamt_gl")).cast(MONEY).alias("_amt"), F.lit("advance").alias("kind")))
     keyed = alloc.join(receipts.select("caxact", "file_id", "line_num"), "caxact")
-    fc = F.broadcast(currency.select(F.col("fc_id").cast("bigint").alias("_fc")))
+    fc = F.broadcast(currency.agg(F.max("fc_id").cast("bigint").alias("_fc"), F.count("*").alias("_currencies"))
+                     .filter("_currencies = 1"))
     amt = F.col("_amt").cast(MONEY)
     zero = F.lit(0).cast(MONEY)
     null_money = F.lit(None).cast(MONEY)
-    # The currency frame is the single ledger currency row.
+    # The currency frame has at most one row.
     return keyed.crossJoin(fc).select(
         "file_id", "line_num", "kind",
         F.col("caxact").alias("cadxact"), "cadoxact", "cadglar", F.col("caxact").alias("cadassocxact"),

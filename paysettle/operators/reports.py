@@ -1,11 +1,11 @@
-"""Master-data audits of card customers and the line report of request files."""
+"""Master-data audits of card customers, the line report of request files and the aging of receivables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paysettle.functions.money import to_major
+from paysettle.functions.money import MONEY, as_day, to_major
 from paysettle.functions.text import join_names
 from paysettle.operators.versions import latest_contract_contact, latest_payment_method
 
@@ -165,3 +165,44 @@ JOIN billing_accounts a ON a.customer_id = m.customer_id AND a.prgcode <> p.prgc
 JOIN {_LATEST_CONTACT} c ON c.customer_id = a.customer_id
 JOIN price_groups g ON g.prgcode = a.prgcode
 """
+
+
+def receivables_aging(invoices: DataFrame, accounts: DataFrame, as_of: str) -> DataFrame:
+    """What each customer with open invoices owes by their age in days, and the credits against it.
+
+    Invoices entered after ``as_of`` have age 0.  ``net`` is the sum of all ages and the
+    credits, which are zero or negative.  One partial aggregate serves all columns.
+    """
+    amount, age = F.col("ohopnamt_gl"), F.greatest(F.datediff(as_day(as_of), "ohentdate"), F.lit(0))
+    is_open = (F.col("ohstatus") == "IN") & (amount > 0)
+
+    def total(rows):
+        return F.coalesce(F.sum(F.when(rows, amount)), F.lit(0)).cast(MONEY)
+
+    sums = invoices.groupBy("customer_id").agg(
+        total(is_open & (age <= 30)).alias("days_0_30"), total(is_open & age.between(31, 60)).alias("days_31_60"),
+        total(is_open & age.between(61, 90)).alias("days_61_90"), total(is_open & (age > 90)).alias("days_over_90"),
+        total(amount < 0).alias("credits"), F.bool_or(is_open).alias("_owes")).filter("_owes")
+    net = sum((F.col(c) for c in ("days_31_60", "days_61_90", "days_over_90", "credits")), F.col("days_0_30"))
+    return (sums.join(accounts.select("customer_id", "custcode"), "customer_id", "left")
+            .select("customer_id", "custcode", "days_0_30", "days_31_60", "days_61_90", "days_over_90", "credits",
+                    net.cast(MONEY).alias("net")))
+
+
+RECEIVABLES_AGING_SQL = """
+WITH aged AS (
+  SELECT customer_id, ohopnamt_gl AS amount, ohstatus = 'IN' AND ohopnamt_gl > 0 AS is_open,
+         greatest(DATE '2027-01-04' - CAST(ohentdate AS DATE), 0) AS age
+  FROM invoices),
+sums AS (
+  SELECT customer_id,
+         coalesce(sum(amount) FILTER (is_open AND age <= 30), 0) AS days_0_30,
+         coalesce(sum(amount) FILTER (is_open AND age BETWEEN 31 AND 60), 0) AS days_31_60,
+         coalesce(sum(amount) FILTER (is_open AND age BETWEEN 61 AND 90), 0) AS days_61_90,
+         coalesce(sum(amount) FILTER (is_open AND age > 90), 0) AS days_over_90,
+         coalesce(sum(amount) FILTER (amount < 0), 0) AS credits
+  FROM aged GROUP BY customer_id HAVING bool_or(is_open))
+SELECT s.customer_id, a.custcode, days_0_30, days_31_60, days_61_90, days_over_90, credits,
+       days_0_30 + days_31_60 + days_61_90 + days_over_90 + credits AS net
+FROM sums s LEFT JOIN billing_accounts a ON a.customer_id = s.customer_id
+"""

@@ -59,3 +59,9 @@ def run_request_report_all_files(spark: SparkSession, root: str) -> DataFrame:
                                    t.contacts, t.bank_errors)
             .orderBy("file_id", "line_num")
             .select("file_id", *REPORT_COLUMNS))
+
+
+def run_receivables_aging(spark: SparkSession, root: str, as_of: str = "2027-01-04") -> DataFrame:
+    """What each customer owes by age of the open invoices."""
+    t = Tables(spark, root)
+    return rp.receivables_aging(t.invoices, t.billing_accounts, as_of)

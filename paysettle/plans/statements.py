@@ -9,11 +9,11 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysettle.functions.money import MONEY
-from paysettle.operators import identity, ingest as ig, ledger, merge, posting, statements as st
+from paysettle.operators import identity, ingest as ig, layouts as lay, ledger, merge, posting, rejects, statements as st
 from paysettle.operators.versions import gl_currency
 from paysettle.sources.store import RunStore
 from paysettle.sources.tables import Tables
@@ -35,27 +35,32 @@ class Ingested:
     summary: DataFrame        # per-file load log
 
 
-def statement_records(landed: DataFrame, cash_root: str = ig.CASH_ROOT) -> tuple[DataFrame, DataFrame]:
+def statement_records(landed: DataFrame, cash_root: str = ig.CASH_ROOT,
+                      layouts: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Discovered files and one narrow row per statement line.
 
     The raw text is dropped right after the fields are cut, so later stages move only
-    flags and fields.
+    flags and fields.  With ``layouts``, each source's layout is its row there.
     """
+    if layouts is not None:
+        files = ig.discover_statement_files(landed, lay.layout_sources(layouts), cash_root)
+        return files, lay.statement_records(lay.read_lines(files))
     files = ig.discover_statement_files(landed, root=cash_root)
     return files, ig.statement_records(ig.classify_statement_records(ig.read_statement_lines(files)))
 
 
 def ingest_statements(landed: DataFrame, as_of: str = DEFAULT_AS_OF, store: RunStore | None = None,
                       existing_files: DataFrame | None = None,
-                      order: tuple[str, ...] = ("path", "line_no"), cash_root: str = ig.CASH_ROOT) -> Ingested:
+                      order: tuple[str, ...] = ("path", "line_no"), cash_root: str = ig.CASH_ROOT,
+                      layouts: DataFrame | None = None) -> Ingested:
     """Load every landed statement: payment files, payments, quarantine and load log.
 
     Statements are the files under ``cash_root``, in ``<territory>/<source>/`` folders.
     With a store, the line records and each output table are written there (tables
     ``statement_records``, ``quarantine``, ``payment_files``, ``customer_payments``,
-    ``load_log``, ``rejected_headers``).
+    ``load_log``, ``rejected_headers``).  ``layouts`` describes the sources as table rows.
     """
-    files, records = statement_records(landed, cash_root)
+    files, records = statement_records(landed, cash_root, layouts)
     if store is not None:
         records = store.write("statement_records", records)
     headers = ig.extract_file_headers(records, as_of)
@@ -86,17 +91,21 @@ def ingest_statements(landed: DataFrame, as_of: str = DEFAULT_AS_OF, store: RunS
 class Checked:
     report: DataFrame
     payment_files: DataFrame
+    fingerprints: DataFrame
 
 
-def check_statements(payment_files: DataFrame, payments: DataFrame) -> Checked:
-    """Mark files in ``00`` as checked or as duplicates of an earlier file."""
+def check_statements(payment_files: DataFrame, payments: DataFrame, earlier: DataFrame | None = None) -> Checked:
+    """Mark files in ``00`` as checked or as duplicates of an earlier file.
+
+    ``earlier`` holds the fingerprints of files checked in earlier runs.
+    """
     fingerprints = st.file_fingerprints(payment_files, payments)
-    flags = st.flag_duplicate_files(fingerprints)
+    flags = st.flag_duplicate_files(fingerprints if earlier is None else fingerprints.unionByName(earlier))
     advanced = st.advance_file_status(payment_files, flags, payments.filter(F.lit(False)))
     report = (advanced.join(fingerprints, "file_id", "left")
               .select("file_id", "file_name", "amount_sum", "line_count", "file_status", "description",
                       F.when(F.col("file_status") == "10", F.col("duplicate_of")).alias("duplicate_of")))
-    return Checked(report, advanced.drop("description", "duplicate_of"))
+    return Checked(report, advanced.drop("description", "duplicate_of"), fingerprints)
 
 
 @dataclass
@@ -420,6 +429,53 @@ def run_post_statements(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_
                            currency=gl_currency(t.currency_versions)).outcomes
 
 
+def run_statement_cash_details(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The detail rows that link each posted statement payment to the invoices it paid."""
+    t, store, files, payments = _post_inputs(spark, root, as_of, "cash-details")
+    post_statements(files, payments, t.invoices, t.billing_accounts, as_of, store, "posted_",
+                    currency=gl_currency(t.currency_versions))
+    return store.read("posted_cash_details")
+
+
+def write_bad_records(loaded: Ingested, store: RunStore, charset: Column) -> DataFrame:
+    """Write a bad file per statement with rejected records, below ``bad_files``, and return the records."""
+    rejected = rejects.rejected_lines(loaded.headers, loaded.quarantine)
+    records = store.write("bad_records", rejects.original_records(loaded.files.filter(~F.col("skipped")), rejected, charset))
+    rejects.write_bad_files(records, store.path("bad_files"))
+    return records.select("path", "line_no", "reason", "text")
+
+
+def run_bad_records(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The original text of every statement record that the load rejects."""
+    _, store, loaded = _loaded(spark, root, as_of, "bad-records")
+    return write_bad_records(loaded, store, F.lit("IBM866"))
+
+
+def run_ingest_all_sources(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Payments of every source described in ``statement_layouts``, from both landing snapshots."""
+    t, store = Tables(spark, root), RunStore.fresh(spark, "all-sources")
+    loaded = ingest_statements(t.landed_files.unionByName(t.edge_files), as_of, store, layouts=t.statement_layouts)
+    write_bad_records(loaded, store, F.col("layout.charset"))
+    files = loaded.payment_files.select("file_id", "source", "gl_code")
+    return loaded.payments.join(files, "file_id").select("file_id", "line_num", "source", "gl_code", "custcode",
+                                                         "phone_number", "amount")
+
+
+def explain_lines(loaded: Ingested) -> DataFrame:
+    """What became of every line: a row per header and per detail on it, or one discard."""
+    none = F.lit(None)
+    return (ig.header_rejections(loaded.headers).select("path", "line_no", F.lit("header").alias("record"), "file_id",
+                                                        none.cast("bigint").alias("line_num"), "reason")
+            .union(loaded.quarantine.select("path", "line_no", F.lit("detail"), "file_id", "line_num", "reason"))
+            .union(loaded.records.filter(~F.col("is_header") & ~F.col("is_detail")).select(
+                "path", "line_no", F.lit("discard"), none.cast("bigint"), none.cast("bigint"), none.cast("string"))))
+
+
+def run_statement_edge_files(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """What the load makes of every line of the statements with known faults."""
+    return explain_lines(ingest_statements(Tables(spark, root).edge_files, as_of, RunStore.fresh(spark, "edge-files")))
+
+
 def run_unidentified_payments(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Payments left without a customer after identification, with the likely cause."""
     t, store, loaded, files, resolved = _resolved(spark, root, as_of, "unidentified")
