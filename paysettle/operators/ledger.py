@@ -32,8 +32,8 @@ POSITION = "decimal(20,2)"
 
 
 def build_cash_receipts(paid: DataFrame, requests: DataFrame, products: DataFrame,
-                        as_of: str, base_caxact: DataFrame | None = None) -> DataFrame:
-    """One receipt per paid request line, numbered in (file_id, line_num) order.
+                        as_of: str, base_caxact: DataFrame | None = None, order: str = "file_id") -> DataFrame:
+    """One receipt per paid request line, numbered in (``order``, line_num) order.
 
     ``caxact`` continues after ``base_caxact`` (a one-row frame with the highest stored
     receipt id).  The cheque number is the reply name, the accounts are the product's.
@@ -43,8 +43,8 @@ def build_cash_receipts(paid: DataFrame, requests: DataFrame, products: DataFram
     rows = (paid.filter(F.col("outcome") == "paid")
             .join(heads, "file_id").join(prods, "pm_id")
             .select("file_id", "line_num", "customer_id", "cachknum", "caglcash", "cagldis",
-                    to_major(F.col("amount_paid")).alias("cachkamt")))
-    blocks = [F.col("file_id"), F.floor(F.col("line_num") / LINE_BLOCK)]
+                    to_major(F.col("amount_paid")).alias("cachkamt"), F.col(order).alias("_order")))
+    blocks = [F.col("_order"), F.floor(F.col("line_num") / LINE_BLOCK)]
     numbered = number_in_blocks(rows, blocks, ["line_num"], "caxact", start=1, base=base_caxact)
     return numbered.select(
         "caxact", "file_id", "line_num", "customer_id", as_day_start(as_of).alias("caentdate"),

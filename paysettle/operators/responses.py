@@ -14,7 +14,7 @@ from paysettle.functions.money import as_day
 from paysettle.functions.text import decode_ascii, path_folder, path_name, split_lines
 
 # Return codes of reply verdicts; other verdicts have no code.
-REPLY_CODES = {"ok": 0, "wrong_name": -11, "processed": -14}
+REPLY_CODES = {"ok": 0, "wrong_name": -11, "unreadable": -13, "processed": -14}
 
 
 def _code(verdict: Column) -> Column:
@@ -37,6 +37,12 @@ def admit_response_files(landed: DataFrame, requests: DataFrame, products: DataF
     files = (landed.withColumn("_folder", path_folder(F.col("path")))
              .join(folders, "_folder", "left_semi")
              .withColumn("finame", path_name(F.col("path"))))
+    return match_replies(files, requests, products).select("path", "finame", "file_id", "pm_id", "verdict", "code",
+                                                           "content", "modification_time")
+
+
+def match_replies(files: DataFrame, requests: DataFrame, products: DataFrame) -> DataFrame:
+    """``files`` with the request and product of each reply name ``finame``, and the verdict of its admission."""
     reqs = requests.select(F.col("finame").alias("_req_name"), "file_id", F.col("processed").alias("_processed"))
     by_type = F.broadcast(products.select(F.col("card_type").alias("_type"), "pm_id"))
     matched = (files.join(reqs, files["finame"] == reqs["_req_name"], "left")
@@ -45,9 +51,7 @@ def admit_response_files(landed: DataFrame, requests: DataFrame, products: DataF
                .when(F.col("_processed") == "X", "processed")
                .when(F.col("pm_id").isNull(), "unknown_product")
                .otherwise("admitted"))
-    return matched.select("path", "finame", "file_id", "pm_id", verdict.alias("verdict"),
-                          _code(verdict).alias("code"),
-                          "content", "modification_time")
+    return matched.select(*files.columns, "file_id", "pm_id", verdict.alias("verdict"), _code(verdict).alias("code"))
 
 
 ADMIT_RESPONSE_FILES_SQL = """
@@ -92,7 +96,7 @@ def parse_reply_files(admitted: DataFrame) -> DataFrame:
     # A header may declare more lines than the file has, or than an array can hold.
     following = F.greatest(F.lit(0), F.least(F.col("declared"), F.col("_n"))).cast("int")
     return (admitted.filter(F.col("verdict") == "admitted")
-            .select("file_id", "finame", "path", lines.alias("_lines"))
+            .select("file_id", "finame", "path", F.col("content").isNull().alias("unreadable"), lines.alias("_lines"))
             .withColumn("_n", F.size("_lines"))
             .withColumn("header", F.when(F.col("_n") >= 1, F.element_at("_lines", 1)))
             .withColumn("_declared_text", _between_first(F.col("header"), ":", ";"))
@@ -150,7 +154,7 @@ def winning_details(details: DataFrame) -> DataFrame:
 def validate_response_files(parsed: DataFrame, details: DataFrame, request_lines: DataFrame) -> DataFrame:
     """One verdict per admitted reply; the first failed check in reading order wins.
 
-    Checks: header present, declared count an integer, header name equal to the lower
+    Checks: file readable, header present, declared count an integer, header name equal to the lower
     case reply name, each detail present and numeric, footer present, footer name,
     footer tag when a third ':' exists, and no positive reply amount that differs from
     its request line.  A name test passes for a line without ':'.  ``total_mismatch``
@@ -166,7 +170,7 @@ def validate_response_files(parsed: DataFrame, details: DataFrame, request_lines
     mismatch = (win.join(wanted, ["file_id", "line_num"])
                 .filter(F.col("amount") != F.col("_req_amount"))
                 .select("file_id").distinct().withColumn("_mismatch", F.lit(True)))
-    f = (parsed.select("file_id", "finame", "header", "declared", "footer",
+    f = (parsed.select("file_id", "finame", "unreadable", "header", "declared", "footer",
                        F.split(F.col("footer"), ":", -1).alias("_foot_parts"))
          .join(per_file, "file_id", "left").join(mismatch, "file_id", "left"))
     expected = F.lower(F.col("finame"))
@@ -175,7 +179,8 @@ def validate_response_files(parsed: DataFrame, details: DataFrame, request_lines
     foot_parts = F.col("_foot_parts")
     tag = F.when(F.size(foot_parts) >= 4, F.element_at(foot_parts, 3))
     read = F.coalesce(F.col("_read"), F.lit(0))
-    verdict = (F.when(F.col("header").isNull(), "missing_lines")
+    verdict = (F.when(F.col("unreadable"), "unreadable")
+               .when(F.col("header").isNull(), "missing_lines")
                .when(F.col("declared").isNull(), "bad_number")
                .when(head_name.isNotNull() & (head_name != expected), "wrong_name")
                .when(F.coalesce(F.col("_bad"), F.lit(False)), "bad_number")
@@ -194,6 +199,33 @@ def validate_response_files(parsed: DataFrame, details: DataFrame, request_lines
                     "declared", footer_total.alias("footer_total"))
 
 
+def first_sound_deliveries(verdicts: DataFrame) -> DataFrame:
+    """``verdicts`` of deliveries (delivery_id, received, file_id, verdict, code) in the order they came.
+
+    The first sound delivery of a request keeps its ``ok``; all later ones for that request
+    are ``processed``.  The first is one grouped minimum, so many deliveries need no loop.
+    """
+    order = F.struct("received", "delivery_id")
+    first = (verdicts.filter("verdict = 'ok'").groupBy("file_id").agg(F.min(order).alias("_first")))
+    late = F.coalesce(order > F.col("_first"), F.lit(False))
+    verdict = F.when(late, "processed").otherwise(F.col("verdict"))
+    return (verdicts.join(first, "file_id", "left").withColumn("code", F.when(late, _code(verdict)).otherwise(F.col("code")))
+            .withColumn("verdict", verdict).drop("_first"))
+
+
+def reply_texts(parsed: DataFrame) -> DataFrame:
+    """(file_id, part, line_num, reply_text): a reply's header, its footer and the last line for each debit."""
+    line = F.explode(F.transform("details", lambda text, i: F.struct(i.alias("place"), text.alias("text")))).alias("line")
+    number = F.substring_index("line.text", ":", 1)
+    details = (parsed.select("file_id", line).filter(_is_integer(number)).select("file_id", number.cast("bigint").alias("line_num"), "line")
+               .groupBy("file_id", "line_num").agg(F.max("line").alias("line"))
+               .select("file_id", F.lit("debit").alias("part"), "line_num", F.col("line.text").alias("reply_text")))
+    ends = parsed.select("file_id", F.inline(F.array(*[
+        F.struct(F.lit(part).alias("part"), F.lit(None).cast("bigint").alias("line_num"), F.col(part).alias("reply_text"))
+        for part in ("header", "footer")])))
+    return details.union(ends)
+
+
 def reconcile_response(request_lines: DataFrame, winners: DataFrame, ok_files: DataFrame) -> DataFrame:
     """Paid or declined for every request line of a valid reply.
 
