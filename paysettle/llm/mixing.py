@@ -92,8 +92,11 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
     One row per source reaches the caller's process: sources are the categories that
     weights are set for, not keys that grow with the documents.
     """
-    added = ("size", "source_size", "target", "copies", "parts", "taken", "_shard", "_order")
-    docs = docs.drop(*added)
+    added = ("size", "source_size", "target", "copies", "parts", "taken")
+    kept = [c for c in docs.columns if c not in added]
+    # Columns that the mix does not use get names that cannot clash with its own.
+    names = {c: c if c in ("doc_id", "text", "source") else f"kept_{i}" for i, c in enumerate(kept)}
+    docs = docs.select(*[F.col(f"`{c}`").alias(name) for c, name in names.items()])
     sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
     spark = docs.sparkSession
     per_source = sized.groupBy("source").agg(F.sum("size").alias("n"), F.count("*").alias("docs")).collect()
@@ -133,7 +136,8 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: floa
             .withColumn("parts", F.filter(ranges, lambda r: r["to"] > r["from"]))
             .withColumn("taken", F.col("copies") * F.col("size") + F.aggregate(
                 "parts", F.lit(0).cast("long"), lambda total, r: total + r["to"] - r["from"]))
-            .select(*docs.columns, "size", "source_size", "target", "copies", "parts", "taken"))
+            .select(*[F.col(name).alias(c) for c, name in names.items()], "size", "source_size", "target", "copies", "parts",
+                    "taken"))
 
 
 def mixed_texts(docs: DataFrame, **options) -> DataFrame:

@@ -24,8 +24,11 @@ PIVOTS = 256
 ORDER_LENGTH = 64
 BLOCK_VECTORS = 65_536
 BLOCK_QUERIES = 4096
-# Orders that are ranked by true distance: so many in each block, and a share of it.
+# Orders that are ranked by true distance: so many in each block, and a share of it. All orders
+# that are hardly less close than the last of these are ranked too: in a large group of near
+# copies the orders are almost the same and say little about who is nearest.
 LEAST_RERANKED, RERANKED_SHARE = 256, 0.12
+HARDLY_LESS_CLOSE = 8
 QUERY_STEP = 100
 
 
@@ -104,9 +107,8 @@ def _search_block(pivots: np.ndarray, k: int) -> Callable:
         for query, point, order in zip(queries["vec_id"].tolist(), wanted, nearest_pivots(wanted, pivots)):
             closeness = files.closeness(order)
             closeness[ids == query] = -1
-            # Ties go to the smaller id, so among equal vectors the ones to return are kept.
-            near = np.argsort(-closeness, kind="stable")[:reranked] if reranked < len(ids) else np.arange(len(ids))
-            near = near[closeness[near] >= 0]
+            last = np.partition(closeness, -reranked)[-reranked] - HARDLY_LESS_CLOSE if reranked < len(ids) else 0
+            near = np.flatnonzero(closeness >= max(last, 0))
             score = np.sqrt(((points[near] - point) ** 2).sum(axis=1))
             best = np.lexsort((ids[near], score))[:k]
             found.append(pd.DataFrame({"query_id": query, "vec_id": ids[near][best], "score": score[best]}))

@@ -50,7 +50,8 @@ class WordEncoder:
         split = {}
         for part in unseen:
             word = part.rstrip(string.punctuation)
-            if word.isalpha():
+            # In lower case a letter may end in a combining mark, which the tokenizer joins with punctuation.
+            if word.isalpha() and word.lower()[-1].isalpha():
                 split[part] = (word.lower() if word.isascii() else word), part[len(word):]
             else:
                 split[part] = part, ""

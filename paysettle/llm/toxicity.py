@@ -25,9 +25,8 @@ from paysettle.sources.store import RunStore
 from paysettle.sources.tables import read_table
 
 FOLDS, HELD_OUT_FOLD = 5, 0
-# At most about so many labelled documents are learned from, and so many marks are kept.
+# At most about so many labelled documents are learned from, which also bounds the marks.
 TRAINING_DOCUMENTS = 20_000
-MOST_MARKS = 65_536
 LEAST_DOCUMENTS = 4
 # Least log odds ratio, two standard errors down, of a mark; many faint ones would add up in long texts.
 LEAST_WEIGHT = 1.5
@@ -63,7 +62,10 @@ def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     counts = np.zeros(27 ** 3, dtype=np.int64)
     for batch in batches:
         for part in slices(batch, "text"):
-            symbols = _SYMBOL[split_words(part.column("text"), _BLANK_TABLE).data]
+            words = split_words(part.column("text"), _BLANK_TABLE)
+            # Blanks before and behind each text keep it apart from its neighbours.
+            borders = np.repeat(np.concatenate([[0], np.cumsum(words.lengths)]), 2)
+            symbols = np.insert(_SYMBOL[words.data], borders, 0)
             triples = symbols[:-2] * 729 + symbols[1:-1] * 27 + symbols[2:]
             counts += np.bincount(triples, minlength=27 ** 3)
     found = np.flatnonzero(counts)
@@ -293,7 +295,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     a, b = F.col("a") + 0.5, F.col("b") + 0.5
     weight = F.log(a / (toxic + 1)) - F.log(b / (clean + 1)) - 2 * F.sqrt(1 / a + 1 / b)
     best = (counts.withColumn("weight", weight).filter(F.col("weight") > LEAST_WEIGHT)
-            .orderBy(F.desc("weight"), "mark").limit(MOST_MARKS).select("mark", "weight").toPandas())
+            .select("mark", "weight").toPandas())
     hashes = best["mark"].to_numpy(dtype=np.int64).view(np.uint64)
     order = np.argsort(hashes)
     marks = Marks(hashes[order], best["weight"].to_numpy(dtype=np.float64)[order] ** 2)
