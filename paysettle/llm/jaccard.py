@@ -6,11 +6,11 @@ box of points at most the sum of the smaller of its counts and the box's upper c
 This bound prunes a tree whose leaves are boxes; what survives is verified on the full
 shingle sets.
 
-A tree over unrelated documents would be searched in vain, so documents are first gathered
-into families.  A set that differs from another in at most d shingles has, among more than
-d hash ranges, one with exactly the same content.  Each range's content is a key; sets that
-are joined by keys are one family, and every link lies within one.  A family has one tree,
-and each of its sets travels there once.
+A tree over unrelated documents would be searched in vain, so documents first have to meet.
+A set that differs from another in at most d shingles has, among more than d hash ranges,
+one with exactly the same content.  Each range's content is a key.  Sets that share a key
+and that their counts allow to be linked are joined into families, so every link lies within
+one.  The full sets of a family travel once, to one task.
 
 Equal sets are one node throughout, so copies are never paired.  The search follows links
 from set to set and returns one link less than a group has members.
@@ -38,8 +38,12 @@ CLASS_RATIO = 1.6
 BROADCAST_NODES = 1_000_000
 LEAF = 32
 # Shingle sets that one task searches at once; a larger family is dealt to several parts.
-PART_BYTES = 1 << 26
+PART_BYTES = 1 << 24
 LANDMARKS = 64
+# Sets of one key whose counts are compared; more are taken for one family as they are.
+MEETING_SETS = 1 << 17
+VERIFIED_HASHES = 1 << 19
+JOINED = -1  # in place of a set size: the sets are one family without a look at their counts
 _TABLE = byte_table(WHITE_SPACE, lower=True)
 
 
@@ -105,12 +109,30 @@ def _each_set(batches: Iterator[pa.RecordBatch], shingle: int, *columns: str) ->
                            shingles(split_words(part.column("text"), _TABLE), shingle)))
 
 
+def group_counts(hashes: np.ndarray, shingles_per_group: int) -> np.ndarray:
+    """The point of a shingle set: how many of its shingles fall into each range of hashes.
+
+    The number of groups is a power of two that follows the size of the set.  Texts have
+    under 2**31 bytes, so no group holds more than a two-byte number.
+    """
+    bits = min(12, max(3, (len(hashes) // shingles_per_group).bit_length()))
+    return np.bincount((hashes >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype("<u2")
+
+
+def same_groups(counts: list[np.ndarray]) -> np.ndarray:
+    """Points over the same groups, those of the coarsest one: neighbouring groups are added up."""
+    groups = min(map(len, counts))
+    return np.array([c if len(c) == groups else c.reshape(groups, -1).sum(axis=1, dtype=c.dtype) for c in counts])
+
+
 def _count_sets(shingle: int) -> Callable:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in _each_set(batches, shingle, "doc_id"):
             yield pa.record_batch(
                 [pa.array([r[0] for r in rows], pa.int64()), pa.array([len(r[1]) for r in rows], pa.int64()),
-                 pa.array([node_of(r[1]) for r in rows], pa.int64())], names=["doc_id", "n_shingles", "node"])
+                 pa.array([node_of(r[1]) for r in rows], pa.int64()),
+                 pa.array([group_counts(r[1], 4).tobytes() for r in rows], pa.binary())],
+                names=["doc_id", "n_shingles", "node", "counts"])
     return count
 
 
@@ -139,33 +161,93 @@ def _keep_sets(shingle: int) -> Callable:
     return keep
 
 
-def _neighbours(percent: int) -> Callable:
-    """Each set of a key with the next larger one, if they are near enough in size to be linked."""
+def _meetings(percent: int) -> Callable:
+    """The different sets of each key that are near in size, as rows (meeting, node, n).
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = np.empty((3, 0), dtype=np.int64)
-        for batch in batches:
-            rows = np.concatenate([last, [batch.column(c).to_numpy() for c in ("key", "n", "node")]], axis=1)
-            (key, n, node), last = rows, rows[:, -1:]
-            near = (key[1:] == key[:-1]) & (node[1:] != node[:-1]) & (100 * n[:-1] >= percent * n[1:])
-            found = np.unique(np.sort([node[:-1][near], node[1:][near]], axis=0), axis=1)
-            yield pa.record_batch([pa.array(found[0]), pa.array(found[1])], names=["a", "b"])
-    return pair
+    Near copies meet under many keys, but the same sets are one meeting, named by its members.
+    """
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, long_key = np.empty((3, 0), dtype=np.int64), None
+        for batch in _with_end(batches):
+            if batch is not None:
+                waiting = np.concatenate([waiting, [batch.column(c).to_numpy() for c in ("key", "n", "node")]], axis=1)
+            if not waiting.shape[1]:
+                continue
+            new = np.concatenate([[True], (waiting[:, 1:] != waiting[:, :-1]).any(axis=0)])
+            rows = waiting[:, new]
+            key = rows[0]
+            # The last key may go on in the next batch; a very long one is joined up as it comes.
+            end = len(key) if batch is None else int(np.searchsorted(key == key[-1], True))
+            waiting = rows[:, end:]
+            if waiting.shape[1] > MEETING_SETS:
+                yield _joined_rows(waiting[2])
+                waiting, long_key = waiting[:, -1:], key[-1]
+            rows, rest = rows[:, :end][:, key[:end] != long_key], rows[2, :end][key[:end] == long_key]
+            yield _joined_rows(rest)
+            if not rows.shape[1]:
+                continue
+            key, n, node = rows
+            starts = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (100 * n[:-1] < percent * n[1:])]))
+            sizes = np.diff(np.append(starts, len(key)))
+            names = mix(np.add.reduceat(mix(node.view(np.uint64)), starts))
+            first = np.zeros(len(names), dtype=bool)
+            first[np.unique(names, return_index=True)[1]] = True
+            chosen = np.repeat(first & (sizes > 1), sizes)
+            yield _meeting_rows(np.repeat(names, sizes)[chosen], node[chosen], n[chosen])
+    return meet
+
+
+def _joined_rows(node: np.ndarray) -> pa.RecordBatch:
+    """Each set with the next one, as meetings of two that need no look at their counts."""
+    pairs = np.column_stack([node[:-1], node[1:]]).astype(np.int64)
+    names = mix(mix(pairs.view(np.uint64)).sum(axis=1, dtype=np.uint64) + np.uint64(1))
+    return _meeting_rows(np.repeat(names, 2), pairs.ravel(), np.full(pairs.size, JOINED))
+
+
+def _meeting_rows(names: np.ndarray, node: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([pa.array(names.view(np.int64)), pa.array(node), pa.array(n)], names=["meeting", "node", "n"])
+
+
+def _with_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
+    yield from (batch for batch in batches if batch.num_rows)
+    yield None
+
+
+def _related(percent: int) -> Callable:
+    """Pairs that join all sets of a meeting that may be linked by their counts."""
+
+    def relate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = []
+        for _, rows in runs.whole(batches, "meeting"):
+            nodes, n = rows["node"], rows["n"]
+            if n[0] == JOINED:
+                pairs += zip(nodes[:-1], nodes[1:])
+            else:
+                counts = same_groups([np.frombuffer(c, dtype="<u2") for c in rows["counts"]])
+                pairs += spanning_pairs(nodes, CountTree(n, counts, percent))
+            if len(pairs) > 1 << 16:
+                yield _pair_rows(pairs)
+                pairs = []
+        yield _pair_rows(pairs)
+    return relate
+
+
+def _pair_rows(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+    a, b = np.array(pairs, dtype=np.int64).reshape(-1, 2).T
+    return pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
 
 
 class CountTree:
-    """Shingle sets as points of group counts, in leaves of sets close in size."""
-
-    def __init__(self, sets: list[np.ndarray], percent: int):
-        self.percent = percent
-        self.sets = sets
-        self.n = np.array([len(s) for s in sets])
-        bits = min(12, max(6, int(self.n.mean()).bit_length()))  # about as many groups as shingles
-        most = np.uint8 if self.n.max() < 1 << 8 else np.uint16 if self.n.max() < 1 << 16 else np.int64
-        self.counts = np.array([np.bincount((s >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits).astype(most)
-                                for s in sets])
-        leaves = np.arange(0, len(sets), LEAF)
-        self.least, self.corner = self.n[leaves], np.maximum.reduceat(self.counts, leaves, axis=0)
+    """Points of group counts, ascending by set size, in leaves of ``LEAF`` points.
+
+    With the shingle ``sets`` themselves, pairs within the bound are verified.
+    """
+
+    def __init__(self, n: np.ndarray, counts: np.ndarray, percent: int, sets: list[np.ndarray] | None = None):
+        self.n, self.counts, self.percent, self.sets = n, counts, percent, sets
+        leaves = np.arange(0, len(n), LEAF)
+        self.least, self.corner = n[leaves], np.maximum.reduceat(counts, leaves, axis=0)
 
     def _may_link(self, i: int, n: np.ndarray, counts: np.ndarray) -> np.ndarray:
         common = np.minimum(self.counts[i], counts).sum(axis=1, dtype=np.int64)
@@ -179,18 +261,20 @@ class CountTree:
             leaves = leaves[self._may_link(i, self.least[leaves], self.corner[leaves])]
             points = points[np.isin(points // LEAF, leaves)]
         points = points[self._may_link(i, self.n[points], self.counts[points])]
-        if not len(points):
+        if self.sets is None or not len(points):
             return points
+        slices = np.split(points, np.flatnonzero(np.diff(np.cumsum(self.n[points]) // VERIFIED_HASHES)) + 1)
+        return np.concatenate([self._verified(i, some) for some in slices])
+
+    def _verified(self, i: int, points: np.ndarray) -> np.ndarray:
         others, own = np.concatenate([self.sets[p] for p in points]), self.sets[i]
         found = own[np.minimum(np.searchsorted(own, others), len(own) - 1)] == others
         shared = np.add.reduceat(found, np.cumsum(self.n[points]) - self.n[points], dtype=np.int64)
         return points[100 * shared >= self.percent * (self.n[i] + self.n[points] - shared)]
 
 
-def spanning_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Links that hold together each group of linked sets, one less than its members."""
-    order = np.argsort([len(s) for s in sets], kind="stable")
-    nodes, tree = nodes[order], CountTree([sets[i] for i in order], percent)
+def spanning_pairs(nodes: np.ndarray, tree: CountTree) -> list[tuple[int, int]]:
+    """Pairs that hold together each group of linked points, one less than its members."""
     links, is_open = [], np.ones(len(nodes), dtype=bool)
     for start in range(len(nodes)):
         reached = [start] if is_open[start] else []
@@ -207,10 +291,12 @@ def spanning_links(nodes: np.ndarray, sets: list[np.ndarray], percent: int) -> l
 def _search_parts(percent: int) -> Callable:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, rows in runs.whole(batches, "family", "part"):
-            nodes, first = np.unique(rows["node"], return_index=True)
-            links = spanning_links(nodes, [np.frombuffer(rows["hashes"][i], dtype="<u8") for i in first], percent)
-            a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
-            yield pa.record_batch([pa.array(a), pa.array(b)], names=["a", "b"])
+            first = np.unique(rows["node"], return_index=True)[1]
+            order = first[np.argsort([len(rows["hashes"][i]) for i in first], kind="stable")]
+            sets = [np.frombuffer(rows["hashes"][i], dtype="<u8") for i in order]
+            counts = same_groups([group_counts(s, 1) for s in sets])
+            tree = CountTree(np.array([len(s) for s in sets]), counts, percent, sets)
+            yield _pair_rows(spanning_pairs(rows["node"][order], tree))
     return search
 
 
@@ -262,13 +348,17 @@ def link_documents(docs: DataFrame, percent: int = PERCENT, shingle: int = SHING
     spark = docs.sparkSession
     store = RunStore.fresh(spark, "jaccard")
     docs = docs.select("doc_id", "text")
-    counted = store.write("documents", docs.mapInArrow(_count_sets(shingle), "doc_id long, n_shingles long, node long"))
+    counted = store.write("documents", docs.mapInArrow(_count_sets(shingle), "doc_id long, n_shingles long, node long, counts binary"))
     in_use = docs.filter("doc_id is not null and text is not null")
 
     keys = in_use.select("text").mapInArrow(_post_keys(percent, shingle), "key long, node long, n long")
-    neighbours = (keys.repartition("key").sortWithinPartitions("key", "n", "node")
-                  .mapInArrow(_neighbours(percent), "a long, b long").distinct())
-    families = connected_components(neighbours, store, "families").withColumnRenamed("root", "family")
+    meetings = store.write("meetings", keys.repartition("key").sortWithinPartitions("key", "n", "node").mapInArrow(
+        _meetings(percent), "meeting long, node long, n long").distinct())
+    points = counted.join(meetings.select("node").distinct(), "node", "left_semi").groupBy("node").agg(
+        F.first("counts").alias("counts"))
+    related = (meetings.join(points, "node").select("meeting", "node", "n", "counts")
+               .repartition("meeting").sortWithinPartitions("meeting", "n").mapInArrow(_related(percent), "a long, b long"))
+    families = connected_components(related, store, "families").withColumnRenamed("root", "family")
     holders = (counted.filter("doc_id is not null").groupBy("node")
                .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")).join(families, "node"))
     size = holders.groupBy("family").agg(F.ceil(F.sum("n") * 8 / PART_BYTES).alias("parts"), F.count("*").alias("members"))
