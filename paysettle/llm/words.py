@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 # White space that ends a word: tab, line feed, vertical tab, form feed, carriage return, blank.
 WHITE_SPACE = b"\t\n\x0b\x0c\r "
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 _ROOT = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
 _INVERSE = pow(_ROOT, -1, 1 << 64)
 _MASK = (1 << 64) - 1
@@ -45,6 +45,8 @@ def slices(batch: pa.RecordBatch, column: str, budget: int = SLICE_BYTES) -> Ite
         stop = max(start + 1, int(np.searchsorted(ends, done + budget, side="right")))
         yield batch.slice(start, stop - start)
         start = stop
+    # An idle Python worker stays in memory beside the stages that follow.
+    pa.default_memory_pool().release_unused()
 
 
 def mix(h: np.ndarray) -> np.ndarray:
