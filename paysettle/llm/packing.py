@@ -4,8 +4,7 @@ A task packs the documents it reads, a bounded group at a time, so nothing is sh
 Whole windows are cut off long documents first.  What is left is spread over the fewest
 windows that can hold it: differencing starts with one partial partition per piece and
 merges the two most uneven ones with their imbalances opposed, which ends in windows of
-nearly equal length.  A window that is a little too long gives its excess to windows
-with room; if one is far too long, the number of windows rises.
+nearly equal length.  If one is too long, the number of windows rises.
 """
 
 from __future__ import annotations
@@ -24,7 +23,12 @@ from paysettle.sources.tables import read_table
 
 WINDOW = 4096
 GROUP_WINDOWS = 64
+# A group is filled a little below its capacity, since windows are only nearly equal.
+GROUP_ROOM = 1 / 256
+MOST_PADDING = 0.02
+MOST_CUTS = 48
 END_OF_DOCUMENT = 2
+Piece = tuple[int, int, int]
 SCHEMA = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
           "sequence_id long, offset long")
 _ARROW = pa.schema([(name.split()[0], pa.int64()) for name in SCHEMA.split(", ")])
@@ -64,40 +68,45 @@ def _items(tree: tuple | None) -> list[int]:
     return found
 
 
-def level(pieces: list[tuple[int, int, int]], capacity: int) -> list[list[tuple[int, int, int]]]:
+def level(pieces: list[Piece], capacity: int) -> list[list[Piece]]:
     """Pack pieces (document, start, length) into windows of at most ``capacity``.
 
-    The number of windows starts at the fewest possible and rises while one of them
-    exceeds the capacity by more than a sixteenth; smaller excesses are cut off and
-    fill the windows that have room.
+    The number of windows starts at the fewest possible and rises while one of them exceeds
+    the capacity.  Where another window would leave more than ``MOST_PADDING`` of the space
+    empty, the excess is first cut off and takes part in the next differencing as a piece.
     """
-    sizes = [piece[2] for piece in pieces]
-    count = -(-sum(sizes) // capacity)
+    total = sum(length for _, _, length in pieces)
+    count, cuts = -(-total // capacity), 0
     while True:
-        groups = differencing(sizes, count)
-        longest = max((sum(sizes[i] for i in group) for group in groups), default=0)
-        if longest <= capacity + capacity // 16:
-            break
-        count += 1
-    windows, excess = [], []
-    for group in groups:
-        window, room = [], capacity
-        for doc, start, length in sorted((pieces[i] for i in group), key=lambda p: (-p[2], p[:2])):
-            if fits := min(room, length):
-                window.append((doc, start, fits))
-                room -= fits
-            if fits < length:
-                excess.append((doc, start + fits, length - fits))
-        windows.append((window, room))
-    for window, room in windows:
-        while excess and room:
-            doc, start, length = excess.pop()
-            fits = min(room, length)
-            window.append((doc, start, fits))
-            room -= fits
-            if fits < length:
-                excess.append((doc, start + fits, length - fits))
-    return [window for window, _ in windows if window]
+        groups = [[pieces[i] for i in group] for group in differencing([length for _, _, length in pieces], count)]
+        if all(sum(length for _, _, length in group) <= capacity for group in groups):
+            return [_joined(group) for group in groups if group]
+        if (count + 1) * capacity * (1 - MOST_PADDING) <= total or cuts == MOST_CUTS:
+            count += 1
+        else:
+            cuts += 1
+            pieces = [piece for group in groups for piece in _without_excess(group, capacity)]
+
+
+def _without_excess(window: list[Piece], capacity: int) -> list[Piece]:
+    """The pieces of a window, the longest one cut so that the others would fit."""
+    excess = sum(length for _, _, length in window) - capacity
+    if excess <= 0:
+        return window
+    doc, start, length = longest = max(window, key=lambda piece: piece[2])
+    kept = length - excess if excess < length else length // 2
+    return [*(piece for piece in window if piece is not longest), (doc, start, kept), (doc, start + kept, length - kept)]
+
+
+def _joined(window: list[Piece]) -> list[Piece]:
+    """The pieces of a window in order, those that follow each other in a document as one."""
+    joined = []
+    for doc, start, length in sorted(window):
+        if joined and joined[-1][0] == doc and sum(joined[-1][1:]) == start:
+            joined[-1] = (doc, joined[-1][1], joined[-1][2] + length)
+        else:
+            joined.append((doc, start, length))
+    return joined
 
 
 class _Packer:
@@ -105,8 +114,9 @@ class _Packer:
 
     def __init__(self, capacity: int, next_sequence: int):
         self.capacity, self.next_sequence = capacity, next_sequence
+        self.group = int(GROUP_WINDOWS * capacity * (1 - GROUP_ROOM))
         self.documents: list[tuple[int | None, bytes]] = []
-        self.pieces: list[tuple[int, int, int]] = []
+        self.pieces: list[Piece] = []
         self.waiting = 0
 
     def add(self, doc_id: int | None, ids: bytes) -> Iterator[tuple]:
@@ -115,12 +125,12 @@ class _Packer:
             yield from self._sequence([(doc_id, ids, start, self.capacity)])
             start += self.capacity
         while start < total:
-            fits = min(total - start, GROUP_WINDOWS * self.capacity - self.waiting)
+            fits = min(total - start, self.group - self.waiting)
             self.documents.append((doc_id, ids))
             self.pieces.append((len(self.documents) - 1, start, fits))
             self.waiting += fits
             start += fits
-            if self.waiting == GROUP_WINDOWS * self.capacity:
+            if self.waiting == self.group:
                 yield from self.flush()
 
     def flush(self) -> Iterator[tuple]:
@@ -145,8 +155,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
     end id alone, a null doc_id stays null and repeated rows are packed each on their
     own.  Other columns are ignored.  One row per piece: the document, the piece's start
     in it, length and CRC-32, the document's length, and the piece's place in its
-    sequence.  Sequence ids are unique but not dense.  Only the last group of a task can
-    leave room in a sequence.
+    sequence.  Sequence ids are unique but not dense.  At most ``MOST_PADDING`` of a
+    group's space stays empty, except in the last group of a task.
     """
     end = END_OF_DOCUMENT.to_bytes(4, "little")
 
