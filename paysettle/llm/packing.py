@@ -170,6 +170,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
                         for row in packer.add(doc_id, ids + end)]
                 yield _batch(rows)
         yield _batch(list(packer.flush()))
+        encoder.known.clear()  # an idle Python worker stays in memory beside the stages that follow
 
     return docs.select("doc_id", "text").mapInArrow(pack, SCHEMA)
 

@@ -163,11 +163,11 @@ def drop_low_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the documents that the classifier, learned from ``labels``, calls bad."""
     model = learn_quality(measure_documents(docs), labels)
 
-    @F.pandas_udf("boolean")
-    def good(texts: pd.Series) -> pd.Series:
-        batch = pa.record_batch([pa.Array.from_pandas(texts, type=pa.string())], names=["text"])
-        return pd.Series(np.concatenate([model.score(statistics(part.column("text"))) >= 0.5
-                                         for part in slices(batch, "text")] or [np.zeros(0, dtype=bool)]))
+    @F.arrow_udf("boolean")
+    def good(texts: pa.Array) -> pa.Array:
+        batch = pa.record_batch([texts], names=["text"])
+        return pa.array(np.concatenate([model.score(statistics(part.column("text"))) >= 0.5
+                                        for part in slices(batch, "text")] or [np.zeros(0, dtype=bool)]))
 
     return docs.filter(good(F.col("text").cast("string")))
 

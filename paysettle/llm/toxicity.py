@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -318,13 +317,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null and empty texts have the score of a text without evidence.
     """
 
-    @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("double")
+    def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         reader = Reader(model.letters)
         for texts in batches:
-            batch = pa.record_batch([pa.Array.from_pandas(texts, type=pa.string())], names=["text"])
+            batch = pa.record_batch([texts], names=["text"])
             scores = [model.score(reader.evidence(part.column("text"), model.marks)) for part in slices(batch, "text")]
-            yield pd.Series(np.concatenate(scores) if scores else np.empty(0))
+            yield pa.array(np.concatenate(scores) if scores else np.empty(0))
 
     return docs.withColumn("score", score(F.col("text").cast("string")))
 
