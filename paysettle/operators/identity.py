@@ -71,6 +71,35 @@ def resolve_payers(payments: DataFrame, accounts: DataFrame, services: DataFrame
             .drop("_dn", "dn_num", "by_code", "by_phone", "_code_n", "_phone_n"))
 
 
+def misdirected_phone_payments(resolved: DataFrame, files: DataFrame, services: DataFrame,
+                               prefix: str = PHONE_PREFIX) -> DataFrame:
+    """Payments credited by phone number to someone who did not own it when they came in.
+
+    Numbers are recycled, and identification knows only today's owner.  ``resolved`` holds
+    payments after ``resolve_payers``; ``files`` gives the day on which each statement came.
+    A number's owners on that day are the customers of its services active then.  A payment
+    credited to nobody is returned if there was an owner.
+
+    A number's periods are first gathered in one row, whose size is bounded by how often a
+    number changes hands, so a number that many pay to never multiplies its payments.
+    """
+    periods = (services.filter("dn_num is not null and customer_id is not null and cs_activ_date is not null")
+               .groupBy("dn_num").agg(F.collect_set(F.struct(
+                   "customer_id", F.to_date("cs_activ_date").alias("since"),
+                   F.to_date("cs_deactiv_date").alias("until"))).alias("periods")))
+    arrived = files.select("file_id", F.to_date("modification_time").alias("pay_day"))
+    owned = F.filter("periods", lambda p: (p["since"] <= F.col("pay_day"))
+                     & (p["until"].isNull() | (p["until"] > F.col("pay_day"))))
+    owners = F.coalesce(F.array_distinct(F.transform(owned, lambda p: p["customer_id"])), F.array().cast("array<bigint>"))
+    by_phone = F.col("phone_number").isNotNull() & ~F.col("matched_by").eqNullSafe("code")
+    return (resolved.filter(by_phone).withColumn("dn_num", F.concat(F.lit(prefix), F.col("phone_number")))
+            .join(arrived, "file_id").join(periods, "dn_num", "left").withColumn("found", owners)
+            .filter(F.when(F.col("customer_id").isNull(), F.size("found") > 0)
+                    .otherwise(~F.array_contains("found", F.col("customer_id"))))
+            .select("file_id", "line_num", "phone_number", "amount", "pay_day", F.col("customer_id").alias("credited_to"),
+                    F.array_min("found").alias("owner_id"), F.size("found").cast("bigint").alias("owners")))
+
+
 def ambiguous_payer_keys(accounts: DataFrame, services: DataFrame) -> DataFrame:
     """Account codes and active numbers that point to two or more customers.
 
@@ -98,3 +127,20 @@ WITH pairs AS (
 SELECT kind, key_value, count(*) AS customers, list_sort(list(customer_id)) AS customer_ids
 FROM pairs GROUP BY kind, key_value HAVING count(*) >= 2
 """
+
+MISDIRECTED_PHONE_PAYMENTS_SQL = """
+WITH paid AS (
+  SELECT r.*, CAST(f.modification_time AS DATE) AS pay_day
+  FROM resolved_payments r JOIN payment_files f USING (file_id)
+  WHERE r.phone_number IS NOT NULL AND r.matched_by IS DISTINCT FROM 'code'),
+owned AS (
+  SELECT p.file_id, p.line_num, min(s.customer_id) AS owner_id, count(DISTINCT s.customer_id) AS owners,
+         coalesce(bool_or(s.customer_id = p.customer_id), false) AS right_payer
+  FROM paid p LEFT JOIN contract_services s
+    ON s.dn_num = '50' || p.phone_number AND CAST(s.cs_activ_date AS DATE) <= p.pay_day
+   AND (s.cs_deactiv_date IS NULL OR CAST(s.cs_deactiv_date AS DATE) > p.pay_day)
+  GROUP BY p.file_id, p.line_num)
+SELECT file_id, line_num, phone_number, amount, pay_day, customer_id AS credited_to, owner_id, owners
+FROM paid JOIN owned USING (file_id, line_num)
+WHERE NOT right_payer AND (customer_id IS NOT NULL OR owners > 0)
+"""

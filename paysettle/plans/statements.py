@@ -493,3 +493,9 @@ def run_unidentified_payments(spark: SparkSession, root: str, as_of: str = DEFAU
     return (left.join(meta, "file_id").join(files.select("file_id", "file_status"), "file_id")
             .select("file_id", "line_num", "file_name", "source", "file_status", "custcode", "phone_number",
                     "amount", cause.alias("cause")))
+
+
+def run_misdirected_phone_payments(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Payments credited by a phone number that belonged to someone else when they came in."""
+    t, _, loaded, _, resolved = _resolved(spark, root, as_of, "misdirected")
+    return identity.misdirected_phone_payments(resolved, loaded.payment_files, t.contract_services)
