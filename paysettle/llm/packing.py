@@ -155,8 +155,9 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
     end id alone, a null doc_id stays null and repeated rows are packed each on their
     own.  Other columns are ignored.  One row per piece: the document, the piece's start
     in it, length and CRC-32, the document's length, and the piece's place in its
-    sequence.  Sequence ids are unique but not dense.  At most ``MOST_PADDING`` of a
-    group's space stays empty, except in the last group of a task.
+    sequence.  Sequence ids are unique but not dense.  A full group aims
+    at ``MOST_PADDING`` of empty space at most; many pieces of one length can leave a little
+    more, as can the last group of a task.
     """
     end = END_OF_DOCUMENT.to_bytes(4, "little")
 

@@ -70,6 +70,14 @@ def test_windows_hold_all_pieces_within_capacity(sizes):
     assert dict(total) == dict(enumerate(sizes))
 
 
+@pytest.mark.parametrize("length", [300, 2049, 3000, 4095])
+def test_full_groups_have_little_padding(length):
+    n = packing.GROUP_WINDOWS * packing.WINDOW // length
+    windows = packing.level([(i, 0, length) for i in range(n)], packing.WINDOW)
+    assert max(sum(size for *_, size in window) for window in windows) <= packing.WINDOW
+    assert n * length >= (1 - packing.MOST_PADDING) * len(windows) * packing.WINDOW
+
+
 def test_mix_meets_targets_and_text_matches_plan(docs, empty):
     plan = mixing.mix_sources(docs).collect()
     taken, targets = defaultdict(int), {}
