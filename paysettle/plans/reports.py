@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paysettle.operators import reports as rp
+from paysettle.operators.recovery import declined_debit_recovery
 from paysettle.operators.versions import latest_contract_contact
+from paysettle.plans import statements
 from paysettle.sources.tables import Tables
 
 REPORT_COLUMNS = ["line_num", "custcode", "customer_name", "cardnum", "amount", "amount_paid",
@@ -65,3 +67,9 @@ def run_receivables_aging(spark: SparkSession, root: str, as_of: str = "2027-01-
     """What each customer owes by age of the open invoices."""
     t = Tables(spark, root)
     return rp.receivables_aging(t.invoices, t.billing_accounts, as_of)
+
+
+def run_declined_debit_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """When later card debits and statement payments made up for each declined debit."""
+    t, _, loaded, posted = statements.statements_to_ledger(spark, root)
+    return declined_debit_recovery(t.card_request_lines, t.bank_errors, posted.receipts, loaded.payment_files)
