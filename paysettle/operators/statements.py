@@ -24,10 +24,10 @@ def status_description(status):
     return expr
 
 
-def file_fingerprints(files: DataFrame, payments: DataFrame) -> DataFrame:
-    """Sum of amounts and number of payments of each file in status ``00`` with payments."""
-    new = files.filter(F.col("file_status") == "00").select("file_id")
-    return (payments.join(new, "file_id", "left_semi").groupBy("file_id")
+def file_fingerprints(files: DataFrame, payments: DataFrame, status: str | None = "00") -> DataFrame:
+    """Sum of amounts and number of payments of each file in ``status`` (None: any) with payments."""
+    chosen = files if status is None else files.filter(F.col("file_status") == status)
+    return (payments.join(chosen.select("file_id"), "file_id", "left_semi").groupBy("file_id")
             .agg(F.sum("amount").cast(MONEY).alias("amount_sum"), F.count(F.lit(1)).alias("line_count")))
 
 
