@@ -8,8 +8,9 @@ chained into the span of one template.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, partial
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,8 @@ PHRASES = {
     "general public license": "gpl",
 }
 
-# Openings and notices of common licences, by label, in their public wording.
+# Notices by which files refer to common licences, by label, in their public wording.  The whole
+# licences lie in ``licence_texts``.
 TEMPLATES = {
     "apache": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file
         except in compliance with the License. You may obtain a copy of the License at
@@ -48,12 +50,16 @@ TEMPLATES = {
     "mpl": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
         MPL was not distributed with this file, You can obtain one at""",
 }
+CREATIVE_COMMONS_NOTICE = "licensed under a Creative Commons Attribution 4.0 International License"
 
-# Shortest run of words that counts towards a span, most foreign words between two runs of
-# a span, and the share of a template that a span has to cover.
+# Shortest run of words that counts towards a span, and most words that a document may put
+# between two runs of a span, or leave out there.
 LONG_MATCH = 4
 GAP = 12
+LEFT_OUT = 60
+# Share of a template that a span has to cover; this many words count as a whole template.
 COVERED = 0.5
+WHOLE = 80
 # ASCII letters in lower case; every other ASCII byte but the digits ends a word.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32
                     for b in range(256))
@@ -64,6 +70,13 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode().translate(_WORD_BYTES).split()
 
 
+def known_templates() -> list[tuple[str, str]]:
+    """Labels and texts of the notices and whole licences that come with the library."""
+    whole = sorted((file.name, file.read_text()) for file in files(__package__).joinpath("licence_texts").iterdir())
+    return [*TEMPLATES.items(), ("cc", CREATIVE_COMMONS_NOTICE),
+            *((name.removesuffix(".txt").split("-")[0], text) for name, text in whole)]
+
+
 class SuffixAutomaton:
     """All runs of words in a set of texts, with the places where each run ends."""
 
@@ -125,8 +138,8 @@ class SuffixAutomaton:
 class LicenceScanner:
     """Streams documents through the automaton of all phrases and templates."""
 
-    def __init__(self) -> None:
-        self.templates = [(label, words_of(text)) for label, text in TEMPLATES.items()]
+    def __init__(self, templates: Iterable[tuple[str, str]]) -> None:
+        self.templates = [(label, words_of(text)) for label, text in templates]
         phrases = [(label, words_of(phrase)) for phrase, label in PHRASES.items()]
         self.automaton = SuffixAutomaton([words for _, words in self.templates + phrases])
         named = {self.automaton.find(words): (label, len(words)) for label, words in phrases}
@@ -166,23 +179,28 @@ class LicenceScanner:
         """Chain matches into template spans: label, first and last word, covered share of the template."""
         done, chains = [], {}
         for start, end, state, length in matches:
-            for template, stop in sorted(self.automaton.ends[state]):
-                if template >= len(self.templates):
-                    continue
+            places: dict[int, list[int]] = {}
+            for template, stop in self.automaton.ends[state]:
+                if template < len(self.templates):
+                    places.setdefault(template, []).append(stop)
+            for template, stops in places.items():
                 first, last, reached, covered = chains.get(template, (start, start, 0, 0))
-                fresh = min(length, stop - reached, end - last)
-                if start - last > GAP or stop - length < reached - GAP or fresh <= 0:
+                near = covered and start - last <= GAP
+                onward = [stop for stop in stops if stop > reached and -GAP <= stop - length - reached <= LEFT_OUT]
+                if near and onward:
+                    stop = min(onward)
+                    chains[template] = first, end, stop, covered + min(length, stop - reached, end - last)
+                elif not near or length > covered:  # a shorter run elsewhere in the template is a chance match
                     done.append((template, first, last, covered))
-                    first, fresh, covered = start, length, 0
-                chains[template] = first, end, stop, covered + fresh
+                    chains[template] = start, end, min(stops), length
         done += [(template, first, last, covered) for template, (first, last, _, covered) in chains.items()]
-        return [(self.templates[t][0], first, last, min(1.0, covered / len(self.templates[t][1])))
-                for t, first, last, covered in done if covered]
+        return sorted((self.templates[t][0], first, last, min(1.0, covered / min(WHOLE, len(self.templates[t][1]))))
+                      for t, first, last, covered in done if covered)
 
 
 @lru_cache(maxsize=1)
-def _scanner() -> LicenceScanner:
-    return LicenceScanner()
+def _scanner(templates: tuple[tuple[str, str], ...]) -> LicenceScanner:
+    return LicenceScanner(templates)
 
 
 SCHEMA = ("doc_id long, n_words long, n_base long, first_word long, last_word long, base_labels string, "
@@ -192,8 +210,8 @@ _SPANS = pa.list_(pa.struct([("label", pa.string()), ("first", pa.int64()), ("la
 _TYPES = [pa.int64()] * 5 + [pa.string()] * 2 + [pa.float64(), _SPANS]
 
 
-def _report(doc_id: int | None, text: str | None) -> tuple:
-    words, scanner = words_of(text), _scanner()
+def _report(scanner: LicenceScanner, doc_id: int | None, text: str | None) -> tuple:
+    words = words_of(text)
     places, matches = scanner.scan(words)
     spans = [span for span in scanner.spans(matches) if span[3] >= COVERED] if matches else []
     named = {label for _, label in places}
@@ -204,20 +222,24 @@ def _report(doc_id: int | None, text: str | None) -> tuple:
             [dict(zip(("label", "first", "last", "covered"), span)) for span in spans])
 
 
-def scan_licences(docs: DataFrame) -> DataFrame:
+def scan_licences(docs: DataFrame, templates: Iterable[tuple[str, str]] | None = None) -> DataFrame:
     """Licence names and texts in every row of ``docs`` (doc_id, text).
 
     ``n_base`` counts the places of a licence's name and ``base_labels`` the licences
     named; ``labels`` adds those whose wording stands in the text, listed in ``spans`` by
     word.  ``score`` is the largest covered share of a template, at least one half where
-    a name stands.  Null texts are empty; texts without a find have empty labels and a
+    a name stands; of long templates, ``WHOLE`` words count as all.  ``templates`` are pairs of
+    label and text, by default ``known_templates()``; every worker holds them in memory.  Null texts are empty; texts without a find have empty labels and a
     score of 0; repeated rows each have a result; other columns are ignored.
     """
 
+    templates = tuple(known_templates() if templates is None else templates)
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner = _scanner(templates)
         for batch in batches:
             for part in slices(batch, "text"):
-                rows = map(_report, part.column("doc_id").to_pylist(), part.column("text").to_pylist())
+                rows = map(partial(_report, scanner), part.column("doc_id").to_pylist(), part.column("text").to_pylist())
                 yield pa.record_batch([pa.array(column, kind) for column, kind in zip(zip(*rows), _TYPES)],
                                       names=["doc_id", "n_words", "n_base", "first_word", "last_word", "base_labels",
                                              "labels", "score", "spans"])
