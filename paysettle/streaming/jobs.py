@@ -94,11 +94,10 @@ def run_ingest_statements_incremental(spark: SparkSession, root: str, as_of: str
 
 
 def _landed_stream(spark: SparkSession, root: str) -> DataFrame:
-    """The landed-file table of ``root`` read as a stream of its Parquet files."""
-    path = table_path(root, "landed_files")
-    if path.endswith(".parquet"):
-        return snapshot_stream(spark, path.rsplit("/", 1)[0], path.rsplit("/", 1)[1])
-    return snapshot_stream(spark, path, "*.parquet")
+    """The landed-file table of ``root``, one Parquet file or a folder of them, as a stream of its files."""
+    folder, name = table_path(root, "landed_files").rsplit("/", 1)
+    # A stream takes a single file only when its path is a pattern.
+    return snapshot_stream(spark, f"{folder}/{{{name}}}", "*")
 
 
 # ---- resent files --------------------------------------------------------------------

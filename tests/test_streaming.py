@@ -109,6 +109,21 @@ def test_settlement_stream_refuses_a_reply_settled_in_an_earlier_batch(spark, sf
     assert read_committed(s, "advances").filter(F.col("customer_id") == 4).count() >= 1
 
 
+def _two_file_table(spark) -> str:
+    """A folder of tables whose landed files, two copies of a statement, are a folder of two Parquet files."""
+    root = tempfile.mkdtemp(prefix="tables-")
+    body = _statement(center_header(), center_detail("1", "1.1", "", "10.00"))
+    rows = [(f"file:/landing/cash/center/bank_1/{name}.txt", dt.datetime(2026, 1, day), len(body), bytearray(body.encode("cp866")))
+            for day, name in ((1, "one"), (2, "two"))]
+    spark.createDataFrame(rows, LANDED_SCHEMA).repartition(2, "path").write.parquet(f"{root}/landed_files.parquet")
+    return root
+
+
+def test_resent_files_are_found_in_a_table_that_is_a_folder(spark):
+    got = jobs.run_detect_resent_files_across_runs(spark, _two_file_table(spark)).collect()
+    assert {r.path.rsplit("/", 1)[1]: r.resent for r in got} == {"one.txt": False, "two.txt": True}
+
+
 def test_ids_of_rejected_headers_are_never_reused(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
     state = tempfile.mkdtemp(prefix="ingest-ids-")
