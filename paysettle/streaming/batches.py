@@ -63,6 +63,7 @@ def read_committed(store: RunStore, name: str, schema: str | None = None) -> Dat
     if "batch_id" not in rows.columns:
         return rows
     done = committed_batches(store).select(F.col("batch_id").alias("_committed"), F.col("attempt").alias("_att"))
-    kept = rows.join(done, (rows["batch_id"].cast("int") == F.col("_committed"))
+    # One row per batch; a shuffle by batch would put all rows of a batch in one task.
+    kept = rows.join(F.broadcast(done), (rows["batch_id"].cast("int") == F.col("_committed"))
                      & (rows["attempt"].cast("string") == F.col("_att")), "left_semi")
     return kept.drop("attempt")

@@ -124,6 +124,12 @@ def test_resent_files_are_found_in_a_table_that_is_a_folder(spark):
     assert {r.path.rsplit("/", 1)[1]: r.resent for r in got} == {"one.txt": False, "two.txt": True}
 
 
+def test_statements_load_from_a_table_that_is_a_folder(spark):
+    rows = jobs.run_ingest_statements_incremental(spark, _two_file_table(spark)).collect()
+    assert {(r.path.rsplit("/", 1)[1], r.file_id, r.amount) for r in rows} == {
+        ("one.txt", 1, Decimal("10.00")), ("two.txt", 2, Decimal("10.00"))}
+
+
 def test_ids_of_rejected_headers_are_never_reused(spark):
     landing = tempfile.mkdtemp(prefix="landing-")
     state = tempfile.mkdtemp(prefix="ingest-ids-")
