@@ -68,7 +68,8 @@ def test_resent_files_are_found_across_batches(spark):
     assert got == {first: (first, False), again: (first, True)}
 
 
-def test_settlement_stream_refuses_a_reply_settled_in_an_earlier_batch(spark, sf0001):
+def _request_tables(spark, sf0001: str) -> str:
+    """A folder of tables with two open card requests."""
     root = tempfile.mkdtemp(prefix="settle-root-")
     tables = {name: spark.read.parquet(f"{sf0001}/{name}.parquet")
               for name in ("card_products", "currency_versions", "invoices", "billing_accounts")}
@@ -85,6 +86,11 @@ def test_settlement_stream_refuses_a_reply_settled_in_an_earlier_batch(spark, sf
         "amount_paid bigint, err_id string, status string")
     for name, df in tables.items():
         df.write.parquet(f"{root}/{name}.parquet")
+    return root
+
+
+def test_settlement_stream_refuses_a_reply_settled_in_an_earlier_batch(spark, sf0001):
+    root = _request_tables(spark, sf0001)
     landing = tempfile.mkdtemp(prefix="landing-")
     reply1 = "ie633501.umc:1;\n2:4273010000000009:2000:51;\nie633501.umc:2000:control_group;\n"
     reply2 = "ie633502.umc:0;\nie633502.umc:0:control_group;\n"
@@ -119,6 +125,14 @@ def _two_file_table(spark) -> str:
     return root
 
 
+def test_replies_settle_from_a_table_that_is_a_folder(spark, sf0001):
+    root = _request_tables(spark, sf0001)
+    reply = "ie633501.umc:1;\n2:4273010000000009:2000:51;\nie633501.umc:2000:control_group;\n"
+    _snapshot(spark, root, "landed_files.parquet", {"file:/landing/card/in/e/IE633501.UMC": (dt.datetime(2026, 12, 2), reply)})
+    rows = jobs.run_settle_responses_incremental(spark, root, AS_OF).collect()
+    assert {(r.file_id, r.line_num): r.outcome for r in rows} == {(1, 1): "paid", (1, 2): "declined"}
+
+
 def test_resent_files_are_found_in_a_table_that_is_a_folder(spark):
     got = jobs.run_detect_resent_files_across_runs(spark, _two_file_table(spark)).collect()
     assert {r.path.rsplit("/", 1)[1]: r.resent for r in got} == {"one.txt": False, "two.txt": True}
