@@ -8,12 +8,21 @@ execution splits; the reduced side is one row per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 PHONE_PREFIX = "50"
 
 
+def join_key(key: Column, apart: Column | None = None) -> Column:
+    """A key to join with, spread by ``apart`` where it is null.
+
+    Rows without a key match nothing, but by the key alone all of them would go to one task.
+    """
+    spread = F.lit(0) if apart is None else F.when(key.isNull(), apart).otherwise(0)
+    return F.struct(key.alias("key"), spread.cast("bigint").alias("apart"))
+
+
 def code_candidates(accounts: DataFrame) -> DataFrame:
     """Per customer code: the lowest customer id and the number of distinct customers."""
     return (accounts.filter(F.col("custcode").isNotNull())
@@ -54,12 +63,15 @@ def resolve_payers(payments: DataFrame, accounts: DataFrame, services: DataFrame
     ``ambiguous`` is true when the chosen key had several candidate customers.  Other
     rows keep their customer.  Both lookups are joined in one pass over the payments.
     """
-    codes = code_candidates(accounts).withColumnRenamed("candidates", "_code_n")
-    phones = phone_candidates(services).withColumnRenamed("candidates", "_phone_n")
+    codes = code_candidates(accounts).select(
+        join_key(F.col("custcode")).alias("_code"), "by_code", F.col("candidates").alias("_code_n"))
+    phones = phone_candidates(services).select(
+        join_key(F.col("dn_num")).alias("_dn"), "by_phone", F.col("candidates").alias("_phone_n"))
     pending = F.col("customer_id").isNull() & F.col("processed").isNull()
-    j = (payments.withColumn("_dn", F.concat(F.lit(prefix), F.col("phone_number")))
-         .join(codes, "custcode", "left")
-         .join(phones, F.col("_dn") == phones["dn_num"], "left"))
+    line = F.xxhash64("file_id", "line_num")
+    j = (payments.withColumn("_code", join_key(F.col("custcode"), line))
+         .withColumn("_dn", join_key(F.concat(F.lit(prefix), F.col("phone_number")), line))
+         .join(codes, "_code", "left").join(phones, "_dn", "left"))
     matched_by = F.when(pending & F.col("by_code").isNotNull(), F.lit("code")) \
         .when(pending & F.col("by_phone").isNotNull(), F.lit("phone"))
     chosen = F.when(matched_by == "code", F.col("by_code")).when(matched_by == "phone", F.col("by_phone"))
@@ -68,7 +80,7 @@ def resolve_payers(payments: DataFrame, accounts: DataFrame, services: DataFrame
     return (j.withColumn("matched_by", matched_by)
             .withColumn("ambiguous", ambiguous)
             .withColumn("customer_id", F.when(pending, chosen).otherwise(F.col("customer_id")).cast("bigint"))
-            .drop("_dn", "dn_num", "by_code", "by_phone", "_code_n", "_phone_n"))
+            .drop("_dn", "_code", "by_code", "by_phone", "_code_n", "_phone_n"))
 
 
 def misdirected_phone_payments(resolved: DataFrame, files: DataFrame, services: DataFrame,

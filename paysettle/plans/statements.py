@@ -479,12 +479,15 @@ def run_statement_edge_files(spark: SparkSession, root: str, as_of: str = DEFAUL
 def run_unidentified_payments(spark: SparkSession, root: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Payments left without a customer after identification, with the likely cause."""
     t, store, loaded, files, resolved = _resolved(spark, root, as_of, "unidentified")
-    codes = identity.code_candidates(t.billing_accounts).select("custcode", F.lit(True).alias("_code_known"))
+    codes = identity.code_candidates(t.billing_accounts).select(
+        identity.join_key(F.col("custcode")).alias("_code"), F.lit(True).alias("_code_known"))
     phones = identity.phone_candidates(t.contract_services).select(
-        F.col("dn_num").alias("_dn"), F.lit(True).alias("_phone_known"))
+        identity.join_key(F.col("dn_num")).alias("_dn"), F.lit(True).alias("_phone_known"))
+    line, dn_num = F.xxhash64("file_id", "line_num"), F.concat(F.lit(identity.PHONE_PREFIX), F.col("phone_number"))
     left = (resolved.filter(F.col("customer_id").isNull() & F.col("processed").isNull())
-            .withColumn("_dn", F.concat(F.lit(identity.PHONE_PREFIX), F.col("phone_number")))
-            .join(codes, "custcode", "left").join(phones, "_dn", "left"))
+            .withColumn("_code", identity.join_key(F.col("custcode"), line))
+            .withColumn("_dn", identity.join_key(dn_num, line))
+            .join(codes, "_code", "left").join(phones, "_dn", "left"))
     cause = (F.when(F.col("custcode").isNull() & F.col("phone_number").isNull(), F.lit("no_keys"))
              .when(F.col("phone_number").isNull(), F.lit("code_unknown"))
              .when(F.col("custcode").isNull(), F.lit("phone_unknown"))

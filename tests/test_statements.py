@@ -219,3 +219,22 @@ def test_whole_cash_flow_on_the_odd_tables(spark, odd_dir):
     again = statements.post_statements(posted.payment_files, posted.payments, posted.invoices, posted.accounts,
                                        AS_OF, RunStore.fresh(spark, "test-second-post"))
     assert again.outcomes.count() == 0
+
+
+def test_payments_without_a_key_spread_over_tasks(spark):
+    payments = spark.range(2000).selectExpr(
+        "id as file_id", "1L as line_num", "cast(null as string) as custcode", "cast(null as string) as phone_number",
+        "cast(null as bigint) as customer_id", "cast(null as string) as processed")
+    accounts = spark.createDataFrame([(1, "1.1")], "customer_id bigint, custcode string")
+    services = spark.createDataFrame([(1, "500000001", None)], "customer_id bigint, dn_num string, cs_deactiv_date date")
+    plain = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    usual = {name: spark.conf.get(name) for name in plain}
+    try:
+        for name, value in plain.items():
+            spark.conf.set(name, value)
+        rows = (identity.resolve_payers(payments, accounts, services)
+                .groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("customer_id")).collect())
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    assert sum(r[1] for r in rows) == 2000 and max(r[1] for r in rows) < 1000 and all(r[2] == 0 for r in rows)
