@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from paysettle.functions.money import as_timestamp
 from paysettle.functions.sequences import LINE_BLOCK, carry_forward, number_rows
-from paysettle.functions.text import (char_at, decode_cp866, field, fixed_text,
+from paysettle.functions.text import (char_at, cp866_lines, field, fixed_text,
                                       is_bad_amount, is_bad_integer, parse_amount, parse_integer,
-                                      path_name, split_lines)
+                                      path_name)
 
 CASH_ROOT = "file:/landing/cash/"
 # Names in the landing tree that are never statements: the loader's pipe and copies
@@ -106,7 +106,7 @@ def read_statement_lines(files: DataFrame) -> DataFrame:
     """
     return (files.filter(~F.col("skipped"))
             .select("path", "source", "layout", "digit", "gl_code", "modification_time",
-                    F.posexplode(split_lines(decode_cp866(F.col("content")))).alias("_pos", "text"))
+                    F.posexplode(cp866_lines(F.col("content"))).alias("_pos", "text"))
             .withColumn("line_no", (F.col("_pos") + 1).cast("bigint"))
             .drop("_pos"))
 

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paysettle.functions.text import (decode_cp866, fixed_text, is_bad_amount, is_bad_integer, parse_amount,
-                                      parse_integer, split_lines)
+from paysettle.functions.text import (cp866_lines, decode_cp866, fixed_text, is_bad_amount, is_bad_integer,
+                                      parse_amount, parse_integer, split_lines)
 
 # How content is decoded by charset; a file in another charset counts as unreadable.
 DECODERS = {"IBM866": decode_cp866, "UTF-8": lambda content: F.make_valid_utf8(content.cast("string"))}
@@ -25,6 +25,11 @@ def decode(content: Column, charset: Column) -> Column:
     return text
 
 
+def decode_lines(content: Column, charset: Column) -> Column:
+    """Array of the lines of binary content; NULL for a charset without a decoder."""
+    return F.when(charset == "IBM866", cp866_lines(content)).otherwise(split_lines(decode(content, charset)))
+
+
 def layout_sources(layouts: DataFrame) -> DataFrame:
     """(source, gl_code, layout): what file discovery looks up by folder."""
     rest = [c for c in layouts.columns if c not in ("source", "gl_code")]
@@ -33,9 +38,9 @@ def layout_sources(layouts: DataFrame) -> DataFrame:
 
 def read_lines(files: DataFrame) -> DataFrame:
     """Numbered lines of every discovered file that has a layout row."""
-    text = decode(F.col("content"), F.col("layout.charset"))
+    lines = decode_lines(F.col("content"), F.col("layout.charset"))
     return (files.filter(~F.col("skipped"))
-            .select("path", "source", "gl_code", "modification_time", "layout", F.posexplode(split_lines(text)).alias("_pos", "text"))
+            .select("path", "source", "gl_code", "modification_time", "layout", F.posexplode(lines).alias("_pos", "text"))
             .withColumn("line_no", (F.col("_pos") + 1).cast("bigint")).drop("_pos"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from paysettle.functions.text import split_lines
+from paysettle.functions.text import char_at, cp866_lines, field, split_lines
 from paysettle.operators import ledger, requests, responses
 
 
@@ -13,6 +13,21 @@ def test_a_blank_last_line_is_a_line(spark):
     assert [r[0] for r in df.select(split_lines(F.col("t"))).collect()] == [["a", ""], ["a"], ["a"], []]
 
 
+def test_lines_of_code_page_866_keep_every_character(spark):
+    # Made up for the test: every byte but the line ends, between plain lines.
+    every = bytes(b for b in range(256) if b not in b"\r\n")
+    df = spark.createDataFrame([(bytearray(b"|  1|\r\n" + every + b"\n\n|  2|\n"),), (bytearray(b""),), (None,)], "c binary")
+    assert [r[0] for r in df.select(cp866_lines(F.col("c"))).collect()] == [
+        ["|  1|", every.decode("cp866"), "", "|  2|"], [], None]
+
+
+def test_fields_past_the_end_of_a_line_are_blank(spark):
+    df = spark.createDataFrame([("ПЛАТ",), ("",), (None,)], "t string")
+    assert [tuple(r) for r in df.select(char_at(F.col("t"), 4), char_at(F.col("t"), 5), field(F.col("t"), 3, 6),
+                                        field(F.col("t"), 6, 7)).collect()] == [
+        ("Т", " ", "АТ  ", "  "), (" ", " ", "    ", "  "), (None,) * 4]
+
+
 def test_a_threshold_is_not_rounded(spark):
     df = spark.createDataFrame([(1, "100.00"), (2, "100.01")], "customer_id long, a string").select(
         "customer_id", F.col("a").cast("decimal(18,2)").alias("amount"))
