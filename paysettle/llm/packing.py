@@ -12,6 +12,7 @@ from __future__ import annotations
 import heapq
 import zlib
 from collections.abc import Iterator
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import TaskContext
@@ -50,7 +51,7 @@ def differencing(sizes: list[int], windows: int) -> list[list[int]]:
         for (a, items_a), (b, items_b) in zip(left, reversed(right)):
             items = items_b if items_a is None else items_a if items_b is None else (items_a, items_b)
             merged.append((a + b, items))
-        merged.sort(key=lambda window: -window[0])
+        merged.sort(key=itemgetter(0), reverse=True)
         heapq.heappush(heap, (merged[-1][0] - merged[0][0], tie, merged))
         tie += 1
     return [_items(tree) for _, tree in heap[0][2]]
@@ -171,7 +172,7 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, window: int =
                         for row in packer.add(doc_id, ids + end)]
                 yield _batch(rows)
         yield _batch(list(packer.flush()))
-        encoder.known.clear()  # an idle Python worker stays in memory beside the stages that follow
+        encoder.forget()
 
     return docs.select("doc_id", "text").mapInArrow(pack, SCHEMA)
 

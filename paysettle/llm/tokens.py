@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import string
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -16,6 +17,8 @@ from tokenizers import Tokenizer
 WORD_TOKENIZER = "word_bpe_49k.json"
 WORD_END = "</w>"
 CACHED_WORDS = 1_000_000
+# An idle Python worker stays in memory beside the stages that follow, so it keeps fewer.
+KEPT_WORDS = 400_000
 
 
 class WordEncoder:
@@ -31,13 +34,12 @@ class WordEncoder:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
         parts = " ".join(texts).replace("\n", " ").split(" ")
-        ids = list(map(self.known.get, parts))
-        unseen = [i for i, known in enumerate(ids) if known is None]
+        unseen = set(parts).difference(self.known)
         if len(self.known) + len(unseen) > CACHED_WORDS:
             self.known.clear()
-        self._learn({parts[i] for i in unseen})
-        for i in unseen:
-            ids[i] = self.known[parts[i]]
+            unseen = set(parts)
+        self._learn(unseen)
+        ids = list(map(self.known.__getitem__, parts))
         out, start = [], 0
         for text in texts:
             end = start + text.count(" ") + text.count("\n") + 1
@@ -45,22 +47,31 @@ class WordEncoder:
             start = end
         return out
 
+    def forget(self) -> None:
+        """Keep only the words met first, among them the frequent ones, for later texts."""
+        self.known = dict(islice(self.known.items(), KEPT_WORDS))
+
     def _learn(self, unseen: set[str]) -> None:
         """Encode unseen parts; a word with punctuation behind it shares the plain word's ids."""
-        split = {}
+        split, plain, others = [], set(), set()
         for part in unseen:
-            word = part.rstrip(string.punctuation)
+            word = part if part.isalpha() else part.rstrip(string.punctuation)
             # In lower case a letter may end in a combining mark, which the tokenizer joins with punctuation.
-            if word.isalpha() and word.lower()[-1].isalpha():
-                split[part] = (word.lower() if word.isascii() else word), part[len(word):]
-            else:
-                split[part] = part, ""
-        wanted = {piece for pair in split.values() for piece in pair}.difference(self.known)
-        plain = [word for word in wanted if word.isalpha()]
+            if not word.isalpha() or not (word.isascii() or word.lower()[-1].isalpha()):
+                others.add(part)
+                continue
+            tail = part[len(word):]
+            if word.isascii():
+                word = word.lower()
+            plain.add(word)
+            if word != part:
+                others.add(tail)
+                split.append((part, word, tail))
+        plain = list(plain.difference(self.known))
         for i in range(0, len(plain), 1000):
             self._learn_letters(plain[i:i + 1000])
-        self._learn_each([word for word in wanted if word not in self.known])
-        for part, (word, tail) in split.items():
+        self._learn_each([word for word in (*others, *plain) if word not in self.known])
+        for part, word, tail in split:
             self.known[part] = self.known[word] + self.known[tail]
 
     def _learn_letters(self, words: list[str]) -> None:

@@ -8,7 +8,7 @@ import numpy as np
 from hypothesis import given, settings, strategies as st
 from tokenizers import Tokenizer
 
-from paysettle.llm import mixing, neighbours, toxicity
+from paysettle.llm import mixing, neighbours, tokens, toxicity
 from paysettle.llm.tokens import WORD_TOKENIZER, word_encoder
 
 
@@ -21,6 +21,15 @@ def test_ids_are_those_of_the_tokenizer(text):
         assert np.frombuffer(found, dtype="<u4").tolist() == tokenizer.encode(whole, add_special_tokens=False).ids
 
 
+def test_the_words_met_first_are_kept_for_later_texts(monkeypatch):
+    monkeypatch.setattr(tokens, "KEPT_WORDS", 2)
+    encoder = tokens.WordEncoder(os.path.join(os.environ["TOKENIZER_DIR"], WORD_TOKENIZER))
+    first, second = encoder.encode(["river"]), encoder.encode(["Stone, river lantern"])
+    encoder.forget()
+    assert len(encoder.known) == 2 and encoder.known["river"] == first[0]
+    assert encoder.encode(["Stone, river lantern"]) == second
+
+
 def test_columns_named_like_the_mix_stay(spark):
     names = ["_from", "_s", "_source", "_before", "_whole", "_rest", "_shard", "kept_0", "n"]
     docs = spark.createDataFrame([(i, "some words here " * 9, "ab"[i % 2], *range(9)) for i in range(6)],
